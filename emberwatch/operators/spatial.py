@@ -28,10 +28,21 @@ DEFAULT_TILE = 0.1
 BROADCAST_MAX_ROWS = 200_000
 
 
+_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows; else leave it to a shuffle join."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Broadcast ``df`` only if it holds at most ``max_rows`` rows; else leave it to a shuffle join.
+
+    The row count is measured once per canonical plan and session, so a job
+    that builds the same small side several times pays for one count.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def zone_tile_index(zones: DataFrame, key: str = "district", tile: float = DEFAULT_TILE) -> DataFrame:

@@ -60,3 +60,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def materialize(df):
+    """Compute ``df`` once for jobs that run several actions over it.
+
+    With a shared ``spark.checkpoint.dir`` the rows are checkpointed there,
+    which also cuts the lineage, so a lost executor never recomputes the
+    upstream joins. Without one the rows are persisted to memory and disk;
+    lost blocks are then recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
