@@ -80,3 +80,21 @@ def materialize(df):
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def state_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables and stream checkpoints.
+
+    Uses the shared ``spark.checkpoint.dir``. A single-machine session
+    (``local`` master) without that setting gets a private temporary folder;
+    any other session must name shared storage.
+    """
+    import tempfile
+    import uuid
+
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return os.path.join(root.rstrip("/"), name, uuid.uuid4().hex)
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"emberwatch-{name}-")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")

@@ -99,6 +99,37 @@ def upsert(
     )
 
 
+def merge_keyed(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    partition_by: Sequence[str],
+    stage_root: str,
+) -> None:
+    """Keep, per key, the row with the greatest ``order`` among the table and the updates.
+
+    Only partitions holding updated keys are read and rewritten; applying the
+    same updates twice leaves the table unchanged.
+    """
+    spark = updates.sparkSession
+    merged = updates
+    if _exists(spark, path):
+        current = spark.read.parquet(path)
+        touched = updates.select(*partition_by).distinct()
+        merged = current.join(touched, list(partition_by), "left_semi").unionByName(updates)
+    merged = latest_per_key(merged, keys, order)
+    stage = os.path.join(stage_root, uuid.uuid4().hex)
+    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
     """Create a managed table if absent (``mode="ignore"``) or replace its contents."""
     df.write.mode(mode).saveAsTable(name)
