@@ -52,7 +52,8 @@ def append_history(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     w.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -80,7 +81,7 @@ def upsert(
     spark = updates.sparkSession
     ranked = latest_per_key(updates, keys, order) if order else updates
     ranked = ranked.withColumn("_prio", F.lit(1))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         current = spark.read.parquet(path)
         touched = ranked.select(*partition_by).distinct()
         kept = current.join(touched, list(partition_by), "left_semi").withColumn("_prio", F.lit(0))
@@ -114,7 +115,7 @@ def merge_keyed(
     """
     spark = updates.sparkSession
     merged = updates
-    if _exists(spark, path):
+    if path_exists(spark, path):
         current = spark.read.parquet(path)
         touched = updates.select(*partition_by).distinct()
         merged = current.join(touched, list(partition_by), "left_semi").unionByName(updates)
