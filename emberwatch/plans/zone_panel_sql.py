@@ -86,8 +86,7 @@ fire_counts AS (
 
 DAILY_ZONE_FIRE_COUNTS_SQL = f"WITH {FIRE_COUNTS_CTE} SELECT * FROM fire_counts"
 
-FIRE_SURGE_CTE = f"""
-{FIRE_COUNTS_CTE},
+FIRE_SURGE_BODY = """
 fire_surge AS (
   SELECT district, date, thermal_count,
     CAST(sum(thermal_count) OVER (PARTITION BY district ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS thermal_7d,
@@ -96,6 +95,10 @@ fire_surge AS (
   FROM fire_counts
 )"""
 
+FIRE_SURGE_CTE = f"""
+{FIRE_COUNTS_CTE},
+{FIRE_SURGE_BODY}"""
+
 ZONE_FIRE_SURGE_SQL = f"WITH {FIRE_SURGE_CTE} SELECT * FROM fire_surge"
 
 TAG_DETECTIONS_WITH_ZONES_SQL = f"""
