@@ -244,7 +244,9 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_surge(spark: SparkSession, data_dir: str):
     train = surge_rows(spark, data_dir).where("is_train").select("district", "date", *SURGE_FEATURES, "surge_label")
-    balanced = ml.oversample(train, SURGE_FEATURES, "surge_label", key_cols=["district", "date"])
+    balanced = ml.oversample(
+        train, SURGE_FEATURES, "surge_label", key_cols=["district", "date"], distance_features=SMOTE_FEATURES
+    )
     data = ml.sized(balanced.withColumn("label", F.col("surge_label").cast("double")))
     model = ml.gbt_pipeline(SURGE_FEATURES, "label", 300, 0.03, 6).fit(data)
     ml.save_model(model, model_dir(spark, "surge"))
