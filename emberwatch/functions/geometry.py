@@ -71,7 +71,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1.0 / 298.257223563
 
 
-def _tm_constants():
+def tm_constants():
     n = WGS84_F / (2.0 - WGS84_F)
     big_a = WGS84_A / (1.0 + n) * (1.0 + n**2 / 4.0 + n**4 / 64.0)
     alpha = (
@@ -94,7 +94,7 @@ def utm_columns(
     """(easting, northing) in metres of longitude/latitude degrees."""
     lon = F.col(lon) if isinstance(lon, str) else lon
     lat = F.col(lat) if isinstance(lat, str) else lat
-    big_a, alpha, ecc = _tm_constants()
+    big_a, alpha, ecc = tm_constants()
     phi = F.radians(lat)
     dlam = F.radians(lon - F.lit(central_meridian))
     sin_phi = F.sin(phi)
@@ -123,7 +123,7 @@ def utm_inverse_columns(
     e = F.col(easting) if isinstance(easting, str) else easting
     nn = F.col(northing) if isinstance(northing, str) else northing
     n = WGS84_F / (2.0 - WGS84_F)
-    big_a = _tm_constants()[0]
+    big_a = tm_constants()[0]
     beta = (
         n / 2.0 - 2.0 * n**2 / 3.0 + 37.0 * n**3 / 96.0,
         n**2 / 48.0 + n**3 / 15.0,
