@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.operators.ordering import running_sums
+from emberwatch.session import materialize
 
 
 def confusion_matrix(df: DataFrame, actual: str, predicted: str, classes: Sequence[int] = (0, 1)) -> DataFrame:
@@ -68,12 +69,13 @@ def classification_report(df: DataFrame, actual: str, predicted: str, classes: S
 
 def best_f1_threshold(df: DataFrame, label: str, score: str, eps: float = 1e-8) -> DataFrame:
     """The distinct score maximising F1 when rows with ``score >= t`` are positive; lowest t on ties."""
-    scored = df.where(F.col(score).isNotNull()).select(
-        F.col(score).cast("double").alias("t"),
-        F.lit(1).alias("n"),
-        F.when(F.col(label) == 1, 1).otherwise(0).alias("pos"),
+    # one row per distinct score, computed once: several passes read it
+    scored = materialize(
+        df.where(F.col(score).isNotNull())
+        .groupBy(F.col(score).cast("double").alias("t"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos"))
     )
-    total_pos = df.agg(F.count_if(F.col(label) == 1).alias("p")).first()["p"]
+    total_pos = scored.agg(F.sum("pos")).first()[0] or 0
     cum = running_sums(scored, "t", ["n", "pos"], descending=True)
     precision = F.coalesce(F.try_divide(F.col("cum_pos").cast("double"), F.when(F.col("cum_n") > 0, F.col("cum_n").cast("double"))), F.lit(0.0))
     recall = F.lit(0.0) if not total_pos else F.col("cum_pos").cast("double") / F.lit(float(total_pos))

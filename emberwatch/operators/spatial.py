@@ -45,12 +45,31 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if small else df
 
 
+def _edge_touches_box_sql(x0: str, y0: str, x1: str, y1: str) -> str:
+    """SQL testing whether any edge ``e`` of ``q.edges`` may touch the closed box (conservative).
+
+    A segment meets an axis-aligned box when their boxes overlap and the
+    box's corners are not all strictly on one side of the segment's line.
+    """
+    side = "((e.x2 - e.x1) * ({cy} - e.y1) - (e.y2 - e.y1) * ({cx} - e.x1))"
+    corners = [side.format(cx=cx, cy=cy) for cx, cy in ((x0, y0), (x1, y0), (x1, y1), (x0, y1))]
+    all_pos = " AND ".join(f"{c} > 0" for c in corners)
+    all_neg = " AND ".join(f"{c} < 0" for c in corners)
+    return (
+        f"exists(q.edges, e -> greatest(e.x1, e.x2) >= {x0} AND least(e.x1, e.x2) <= {x1} "
+        f"AND greatest(e.y1, e.y2) >= {y0} AND least(e.y1, e.y2) <= {y1} "
+        f"AND NOT (({all_pos}) OR ({all_neg})))"
+    )
+
+
 def zone_tile_index(zones: DataFrame, key: str = "district", tile: float = DEFAULT_TILE) -> DataFrame:
     """Tile index of a polygon table (one row per part).
 
     Columns: ``_tx``, ``_ty`` (tile numbers) and ``candidates``, an array of
     ``struct(name, parts)`` sorted by name, where ``parts`` holds each part's
-    box and edges.
+    box, edges and ``interior``: true when no edge touches the tile (widened
+    by a hair) and the tile centre is inside the part, so every point of the
+    tile lies strictly inside and needs no edge test.
     """
     parts = zones.where(F.col(key).isNotNull()).select(
         F.col(key).alias("name"),
@@ -62,41 +81,39 @@ def zone_tile_index(zones: DataFrame, key: str = "district", tile: float = DEFAU
         ring_edges("rings").alias("edges"),
     )
     tiles = (
-        parts.select(
-            "name",
-            "ymin",
-            "ymax",
-            F.explode(
-                F.sequence(F.floor(F.col("xmin") / tile), F.floor(F.col("xmax") / tile))
-            ).alias("_tx"),
-        )
-        .select(
-            "name",
-            "_tx",
-            F.explode(
-                F.sequence(F.floor(F.col("ymin") / tile), F.floor(F.col("ymax") / tile))
-            ).alias("_ty"),
-        )
-        .distinct()
+        parts.withColumn("_tx", F.explode(F.sequence(F.floor(F.col("xmin") / tile), F.floor(F.col("xmax") / tile))))
+        .withColumn("_ty", F.explode(F.sequence(F.floor(F.col("ymin") / tile), F.floor(F.col("ymax") / tile))))
     )
-    geometry = parts.groupBy("name").agg(
-        F.array_sort(
-            F.collect_list(F.struct("part", "xmin", "ymin", "xmax", "ymax", "edges"))
-        ).alias("parts")
+    hair = 1e-9
+    box = {
+        "_bx0": F.col("_tx") * tile - hair,
+        "_by0": F.col("_ty") * tile - hair,
+        "_bx1": (F.col("_tx") + 1) * tile + hair,
+        "_by1": (F.col("_ty") + 1) * tile + hair,
+        "_cx": (F.col("_tx") + 0.5) * tile,
+        "_cy": (F.col("_ty") + 0.5) * tile,
+    }
+    touches = _edge_touches_box_sql("_bx0", "_by0", "_bx1", "_by1")
+    centre_in = point_predicate_sql("contains", "q.edges", "_cx", "_cy")
+    classified = (
+        tiles.withColumns(box)
+        .withColumn("q", F.struct("edges"))
+        .withColumn("interior", F.expr(f"NOT {touches} AND {centre_in}"))
     )
-    return (
-        tiles.join(geometry, "name")
-        .groupBy("_tx", "_ty")
-        .agg(F.array_sort(F.collect_list(F.struct("name", "parts"))).alias("candidates"))
+    per_name = classified.groupBy("_tx", "_ty", "name").agg(
+        F.array_sort(F.collect_list(F.struct("part", "xmin", "ymin", "xmax", "ymax", "interior", "edges"))).alias("parts")
+    )
+    return per_name.groupBy("_tx", "_ty").agg(
+        F.array_sort(F.collect_list(F.struct("name", "parts"))).alias("candidates")
     )
 
 
 def _matches_sql(predicate: str) -> str:
     test = point_predicate_sql(predicate, "q.edges", "_px", "_py")
     return (
-        "transform(filter(candidates, c -> exists(c.parts, q -> "
+        "transform(filter(candidates, c -> exists(c.parts, q -> q.interior OR ("
         "_px >= q.xmin AND _px <= q.xmax AND _py >= q.ymin AND _py <= q.ymax AND "
-        f"{test})), c -> c.name)"
+        f"{test}))), c -> c.name)"
     )
 
 

@@ -14,6 +14,7 @@ from emberwatch.functions.columns import severity_from_points, severity_points
 from emberwatch.operators import cleaning, timeseries as ts
 from emberwatch.plans import zone_panel as zp
 from emberwatch.plans.common import PERIOD_END
+from emberwatch.session import materialize
 from emberwatch.sources.tables import Tables
 
 KEY, ORDER = "district", "date"
@@ -77,7 +78,7 @@ CLIPPED = ["rainfall", "thermal_count", "temperature", "wind"]
 
 def winsorize_zone_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainfall, fire count, temperature and wind clipped to their global 1st and 99th percentiles."""
-    return cleaning.winsorize(zp.fuse_zone_panel(spark, data_dir), CLIPPED).select(
+    return cleaning.winsorize(materialize(zp.fuse_zone_panel(spark, data_dir)), CLIPPED).select(
         KEY, ORDER, "rainfall", "thermal_count", "temperature", "wind", "ndvi"
     )
 
@@ -97,7 +98,7 @@ SCALED_GLOBAL = ["ndvi_drop", "wind_surge", "thermal_lag", "rainfall_deficit"]
 def standard_scale_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derived features standardised over the whole panel with the population deviation."""
     panel = zp.fuse_zone_panel(spark, data_dir)
-    feats = rolling_features(lag_delta_features(panel))
+    feats = materialize(rolling_features(lag_delta_features(panel)))
     return cleaning.standard_scale(feats, SCALED_GLOBAL).select(KEY, ORDER, *SCALED_GLOBAL)
 
 
@@ -181,10 +182,10 @@ def training_matrix(
             "veg_stress_index": F.col("ndvi_drop") * F.col("wind"),
         }
     )
-    # steps 3-5
-    out = cleaning.winsorize(out, CLIPPED)
+    # steps 3-5: two global statistics passes read a materialized panel
+    out = cleaning.winsorize(materialize(out), CLIPPED)
     out = cleaning.zscore(out, NORM_ORDER, by=KEY)
-    out = cleaning.standard_scale(out, STEP5_SCALED)
+    out = cleaning.standard_scale(materialize(out), STEP5_SCALED)
     # step 6
     out = ts.add_lags(out, KEY, ORDER, ["ndvi", "thermal_count", "rainfall"])
     out = out.withColumnRenamed("thermal_count_lag1", "thermal_lag1")
