@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the district score, evaluation and alert jobs."""
 
-from emberwatch.plans.zone_features_sql import SEVERITY_BODY
-from emberwatch.plans.zone_panel_sql import FIRE_SURGE_BODY, FIRE_SURGE_CTE, FUSED_CTE
+from emberwatch.plans.zone_features_sql import SEVERITY_BODY, WINSOR_CTE, zscore_sql
+from emberwatch.plans.zone_panel_sql import FIRE_SURGE_BODY, FIRE_SURGE_CTE, FUSED_CTE, canon
 
 SCORED_CTE = f"""
 {FIRE_SURGE_CTE},
@@ -169,3 +169,31 @@ SELECT date, 'fire_prob' AS measure, fire_prob AS value FROM predictions WHERE d
 UNION ALL
 SELECT date, 'prob_high', prob_high FROM predictions WHERE district = 'Aranmoor'
 """
+
+ZONE_RISK_LAYER_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT z.district, z.part, p.fire_prob, p.severity_pred
+FROM zones z LEFT JOIN predictions p ON {canon('p.district')} = {canon('z.district')} AND p.date = DATE '2024-03-15'
+"""
+
+# Names in the order that breaks ties in absolute contribution.
+_DRIVERS = ["ndvi", "rainfall", "temperature", "wind", "thermal_count"]
+_ITEMS = ", ".join(f"{{'name': '{n}', 'v': {n}_norm, 'i': {i}}}" for i, n in enumerate(_DRIVERS))
+
+TOP_DRIVERS_SQL = f"""
+WITH {FUSED_CTE}, {WINSOR_CTE}, {FIRE_SURGE_BODY},
+z AS (
+  SELECT district, date, {", ".join(zscore_sql(n) for n in _DRIVERS)}
+  FROM clipped
+),
+items AS (
+  SELECT z.district, z.date, unnest([{_ITEMS}]) AS it
+  FROM z JOIN fire_surge s ON s.district = z.district AND s.date = z.date WHERE s.surge_label = 1
+),
+ranked AS (
+  SELECT district, date, it.name AS name,
+    row_number() OVER (PARTITION BY district, date ORDER BY it.v IS NULL, abs(it.v) DESC, it.i) AS r
+  FROM items
+)
+SELECT district, date, string_agg(name, ', ' ORDER BY r) AS drivers FROM ranked WHERE r <= 3 GROUP BY district, date
+"""

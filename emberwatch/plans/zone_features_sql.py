@@ -92,7 +92,7 @@ clipped AS (
 WINSORIZE_ZONE_MEASURES_SQL = f"WITH {FUSED_CTE}, {WINSOR_CTE} SELECT * FROM clipped"
 
 
-def _z(c: str) -> str:
+def zscore_sql(c: str) -> str:
     return (
         f"({c} - avg({c}) OVER (PARTITION BY district)) / "
         f"(stddev_samp({c}) OVER (PARTITION BY district) + 0.000001) AS {c}_norm"
@@ -101,7 +101,7 @@ def _z(c: str) -> str:
 
 ZSCORE_BY_ZONE_SQL = f"""
 WITH {FUSED_CTE}, {WINSOR_CTE}
-SELECT district, date, {_z('ndvi')}, {_z('rainfall')}, {_z('temperature')}, {_z('wind')}, {_z('thermal_count')}
+SELECT district, date, {zscore_sql('ndvi')}, {zscore_sql('rainfall')}, {zscore_sql('temperature')}, {zscore_sql('wind')}, {zscore_sql('thermal_count')}
 FROM clipped
 """
 
@@ -148,3 +148,17 @@ w AS (
 )
 SELECT district, date, x, y FROM w WHERE len(x) = 14
 """
+
+LATEST_ZONE_SEQUENCES_SQL = f"""
+WITH {FUSED_CTE},
+upto AS (
+  SELECT *, row_number() OVER (PARTITION BY district ORDER BY date DESC) AS back FROM fused
+  WHERE date <= DATE '2024-12-31'
+),
+active AS (SELECT DISTINCT district FROM fused WHERE date = DATE '2024-12-31'),
+win AS (
+  SELECT district, list([ndvi, thermal_count, temperature, rainfall, wind] ORDER BY date) AS x, count(*) AS k
+  FROM upto WHERE back <= 14 GROUP BY district
+)
+SELECT w.district, w.x FROM win w JOIN active a ON a.district = w.district WHERE w.k = 14
+"""

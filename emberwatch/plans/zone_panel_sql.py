@@ -243,3 +243,10 @@ SELECT d.date,
   (SELECT count(DISTINCT district) FROM clean_ndvi n WHERE n.date = d.date) AS n_districts_ndvi
 FROM d
 """
+
+# One column per cleaned district name, characters other than letters and digits as "_".
+ZONE_NDVI_MATRIX_SQL = f"""
+WITH {CLEAN_NDVI_CTE},
+named AS (SELECT date, regexp_replace(district, '[^A-Za-z0-9]', '_', 'g') AS name, ndvi FROM clean_ndvi)
+SELECT * FROM (PIVOT named ON name USING first(ndvi) GROUP BY date)
+"""

@@ -40,6 +40,12 @@ def sf_small() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_dir(request) -> str:
+    """The small data set, and its copy holding nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")

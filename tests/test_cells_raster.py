@@ -21,13 +21,39 @@ CASES = [
     (raster, "lattice_on_forest_mask", raster_sql.LATTICE_ON_FOREST_MASK_SQL),
     (forecasts, "extract_point_forecast", forecasts_sql.EXTRACT_POINT_FORECAST_SQL),
     (forecasts, "explode_daily_forecast", forecasts_sql.EXPLODE_DAILY_FORECAST_SQL),
+    (cells, "cell_panel_fanout", cells_sql.CELL_PANEL_FANOUT_SQL),
+    (cells, "ordered_split", cells_sql.ORDERED_SPLIT_SQL),
+    (cells, "min_class_split", cells_sql.MIN_CLASS_SPLIT_SQL),
+    (cells, "class_weights", cells_sql.CLASS_WEIGHTS_SQL),
+    (raster, "sample_buffers", raster_sql.SAMPLE_BUFFERS_SQL),
+    (raster, "backfill_cell_terrain", raster_sql.BACKFILL_CELL_TERRAIN_SQL),
+    (raster, "enrich_cells", raster_sql.ENRICH_CELLS_SQL),
+    (raster, "site_daily_table", raster_sql.SITE_DAILY_TABLE_SQL),
+    (raster, "lattice_in_zones", raster_sql.LATTICE_IN_ZONES_SQL),
+    (forecasts, "attach_cell_forecast", forecasts_sql.ATTACH_CELL_FORECAST_SQL),
+    (forecasts, "cell_alerts", forecasts_sql.CELL_ALERTS_SQL),
+    (forecasts, "forecast_overview", forecasts_sql.FORECAST_OVERVIEW_SQL),
 ]
 
 
 @pytest.mark.parametrize("module,name,query", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, module, name, query):
-    got = getattr(module, name)(spark, sf_small)
-    want = duck_for(sf_small).execute(query).fetchdf()
+def test_matches_reference_sql(spark, data_dir, module, name, query):
+    got = getattr(module, name)(spark, data_dir)
+    want = duck_for(data_dir).execute(query).fetchdf()
+    assert_same(got, want, rel=1e-8, abs_=1e-7)
+
+
+@pytest.mark.parametrize("module,name,query", CASES[-3:], ids=[c[1] for c in CASES[-3:]])
+def test_forecast_views_on_the_larger_set(spark, module, name, query):
+    """The small sets hold no forecast for any cell bucket; the larger one does."""
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    got = getattr(module, name)(spark, folder)
+    want = duck_for(folder).execute(query).fetchdf()
+    assert len(want) > 0
     assert_same(got, want, rel=1e-8, abs_=1e-7)
 
 

@@ -19,9 +19,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, name, query):
-    got = getattr(wx, name)(spark, sf_small)
-    want = duck_for(sf_small).execute(query).fetchdf()
+def test_matches_reference_sql(spark, data_dir, name, query):
+    got = getattr(wx, name)(spark, data_dir)
+    want = duck_for(data_dir).execute(query).fetchdf()
     assert_same(got, want)
 
 

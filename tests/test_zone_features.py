@@ -31,13 +31,16 @@ CASES = [
     (scores, "prediction_table", scores_sql.PREDICTION_TABLE_SQL),
     (scores, "severity_alerts", scores_sql.SEVERITY_ALERTS_SQL),
     (scores, "zone_trend", scores_sql.ZONE_TREND_SQL),
+    (scores, "zone_risk_layer", scores_sql.ZONE_RISK_LAYER_SQL),
+    (scores, "top_drivers", scores_sql.TOP_DRIVERS_SQL),
+    (zone_features, "latest_zone_sequences", zone_features_sql.LATEST_ZONE_SEQUENCES_SQL),
 ]
 
 
 @pytest.mark.parametrize("module,name,query", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf_small, module, name, query):
-    got = getattr(module, name)(spark, sf_small)
-    want = duck_for(sf_small).execute(query).fetchdf()
+def test_matches_reference_sql(spark, data_dir, module, name, query):
+    got = getattr(module, name)(spark, data_dir)
+    want = duck_for(data_dir).execute(query).fetchdf()
     assert_same(got, want, rel=1e-8, abs_=1e-9)
 
 
