@@ -5,7 +5,8 @@ A forest region (a 4-connected set of forest pixels) is held as its row runs:
 one row per maximal horizontal run of forest pixels, each a rectangle in
 longitude and latitude. Runs are linked when they touch in adjacent raster
 rows, and regions are the connected components of that graph, found by
-iterated minimum-label propagation with the labels checkpointed each round.
+alternating large-star and small-star rounds with the edges checkpointed
+each round.
 Nothing collects a region into one task: every output is one row per run or
 per piece, and region totals are aggregates.
 """
@@ -57,23 +58,51 @@ def run_links(runs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Component label (smallest node id) per node by iterated min-label propagation until nothing changes."""
-    undirected = materialize(
-        edges.select(F.col("run_id").alias("a"), F.col("other").alias("b")).unionByName(
-            edges.select(F.col("other").alias("a"), F.col("run_id").alias("b"))
-        )
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge ``(u, v)``, without self-loops or repeats."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id around that node."""
+    low = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    moved = edges.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _undirected(moved)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smaller = edges.where(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    moved = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+        low.select("u", F.col("m").alias("v"))
     )
-    labels = materialize(nodes.select(F.col("run_id").alias("a"), F.col("run_id").alias("label")))
+    return _undirected(moved)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component label (smallest node id) per node by alternating large-star and small-star rounds.
+
+    The rounds of Kiveris et al. (SoCC 2014) turn every component into a
+    star around its smallest id; their number grows with the logarithm of
+    the component size, not with its diameter, so a long snaking forest
+    region converges as fast as a compact one. Each round is two grouped
+    minimums and two joins on the node id; the edge set is checkpointed per
+    round and the loop ends when a round leaves it unchanged.
+    """
+    current = materialize(_undirected(edges.select(F.col("run_id").alias("u"), F.col("other").alias("v"))))
+    size = current.count()
     while True:
-        offered = undirected.join(labels, "a").select(F.col("b").alias("a"), F.col("label").alias("offer"))
-        updated = labels.join(offered.groupBy("a").agg(F.min("offer").alias("offer")), "a", "left").select(
-            "a", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_ch")
-        )
-        updated = materialize(updated)
-        if updated.where("_ch").limit(1).count() == 0:
-            return updated.select(F.col("a").alias("run_id"), F.col("label").alias("region_id"))
-        labels = updated.drop("_ch")
+        nxt = materialize(_small_star(_large_star(current)))
+        n = nxt.count()
+        if n == size and nxt.join(current, ["u", "v"], "left_anti").limit(1).count() == 0:
+            break
+        current, size = nxt, n
+    centre = nxt.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("region_id"))
+    return nodes.select("run_id").join(centre.withColumnRenamed("u", "run_id"), "run_id", "left").select(
+        "run_id", F.coalesce("region_id", "run_id").alias("region_id")
+    )
 
 
 def _rect(c0, c1, row):
@@ -97,13 +126,10 @@ def forest_regions(mask: DataFrame) -> DataFrame:
         "region_id", "run_id", "row", "c0", "c1", (F.col("c1") - F.col("c0") + 1).alias("n_pixels"),
         w.alias("xmin"), s.alias("ymin"), e.alias("xmax"), n.alias("ymax"), F.array(rect).alias("rings"),
     )
-    region = Window.partitionBy("region_id")
-    return out.withColumns(
-        {
-            "region_pixels": F.sum("n_pixels").over(region),
-            "region_area_deg2": F.sum(F.col("n_pixels") * F.lit(STEP * STEP)).over(region),
-        }
+    totals = out.groupBy("region_id").agg(F.sum("n_pixels").alias("region_pixels")).withColumn(
+        "region_area_deg2", F.col("region_pixels") * F.lit(STEP * STEP)
     )
+    return out.join(checked_broadcast(totals), "region_id")
 
 
 def polygonize_forest(spark: SparkSession, data_dir: str) -> DataFrame:
