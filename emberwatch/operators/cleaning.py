@@ -2,17 +2,26 @@
 
 Global statistics (quantiles, means, deviations) are computed in one
 aggregate pass and applied as literals, so the big side is never joined or
-shuffled to receive them. Per-key statistics use a window over the key.
+shuffled to receive them. Per-key statistics are a grouped aggregate (partial
+aggregation before the shuffle, so a hot key costs one row per task) joined
+back on the key, broadcast when the key count is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.functions.columns import canonical_name, nan_to_null
+from emberwatch.operators.spatial import checked_broadcast
+
+
+def with_group_stats(df: DataFrame, by: str, stats: Mapping[str, Column]) -> DataFrame:
+    """``df`` with per-``by`` statistics as extra columns (NULL keys form one group, as in a window)."""
+    table = df.groupBy(F.col(by).alias("_gk")).agg(*[e.alias(k) for k, e in stats.items()])
+    return df.join(checked_broadcast(table), F.col(by).eqNullSafe(F.col("_gk")), "left").drop("_gk")
 
 # Study region of the project: latitude and longitude bounds, inclusive.
 REGION_BOX = {"lat_min": 8.2, "lat_max": 12.8, "lon_min": 74.8, "lon_max": 77.5}
@@ -104,11 +113,10 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_group_mean(df: DataFrame, history: DataFrame, key: str, date: str, cols: Sequence[str]) -> DataFrame:
     """Fill with the key's all-history mean, else with that day's mean over keys."""
     key_means = history.groupBy(key).agg(*[F.avg(c).alias(f"_km_{c}") for c in cols])
-    day_means = Window.partitionBy(date)
-    joined = df.join(key_means, key, "left")
+    joined = with_group_stats(df.join(checked_broadcast(key_means), key, "left"), date, {f"_dm_{c}": F.avg(c) for c in cols})
     return joined.withColumns(
-        {c: F.coalesce(F.col(c), F.col(f"_km_{c}"), F.avg(c).over(day_means)) for c in cols}
-    ).drop(*[f"_km_{c}" for c in cols])
+        {c: F.coalesce(F.col(c), F.col(f"_km_{c}"), F.col(f"_dm_{c}")) for c in cols}
+    ).drop(*[f"_km_{c}" for c in cols], *[f"_dm_{c}" for c in cols])
 
 
 def auto_rescale(df: DataFrame, col: str, limit: float = 1.5, divisor: float = 10000.0) -> DataFrame:
@@ -148,10 +156,11 @@ def zscore(df: DataFrame, cols: Sequence[str], by: str | None = None, eps: float
                 for c in cols
             }
         )
-    w = Window.partitionBy(by)
-    return df.withColumns(
-        {c + suffix: (F.col(c) - F.avg(c).over(w)) / (F.stddev_samp(c).over(w) + F.lit(eps)) for c in cols}
+    stats = {**{f"_m_{c}": F.avg(c) for c in cols}, **{f"_s_{c}": F.stddev_samp(c) for c in cols}}
+    out = with_group_stats(df, by, stats).withColumns(
+        {c + suffix: (F.col(c) - F.col(f"_m_{c}")) / (F.col(f"_s_{c}") + F.lit(eps)) for c in cols}
     )
+    return out.drop(*stats)
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
@@ -178,10 +187,12 @@ def minmax_scale(
 ) -> DataFrame:
     """``(x - min) / (max - min + eps)``; with ``eps = 0`` a constant column maps to 0."""
     names = names or {}
+    extra: dict[str, Column] = {}
     if by is not None:
-        w = Window.partitionBy(by)
-        mins = {c: F.min(c).over(w) for c in cols}
-        maxs = {c: F.max(c).over(w) for c in cols}
+        extra = {**{f"_lo_{c}": F.min(c) for c in cols}, **{f"_hi_{c}": F.max(c) for c in cols}}
+        df = with_group_stats(df, by, extra)
+        mins = {c: F.col(f"_lo_{c}") for c in cols}
+        maxs = {c: F.col(f"_hi_{c}") for c in cols}
     else:
         stats = column_stats(df, {**{f"{c}_lo": F.min(c) for c in cols}, **{f"{c}_hi": F.max(c) for c in cols}})
         mins = {c: F.lit(stats[f"{c}_lo"]).cast("double") for c in cols}
@@ -191,4 +202,4 @@ def minmax_scale(
         rng = maxs[c] - mins[c] + F.lit(eps)
         scaled = F.when(rng == 0, F.lit(0.0)).otherwise((F.col(c) - mins[c]) / rng)
         out[names.get(c, c)] = F.when(F.col(c).isNotNull(), scaled)
-    return df.withColumns(out)
+    return df.withColumns(out).drop(*extra)
