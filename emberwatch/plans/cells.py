@@ -258,14 +258,14 @@ PRESETS = {
 PRESETS["v3"] = PRESETS["v2"]
 
 
-def temporal_features(panel: DataFrame, zone_flags: DataFrame | None, preset: str = "v3") -> DataFrame:
-    """Rolling, lag, anomaly and district fire-history features on one cell window.
+def temporal_features(panel: DataFrame, zone_flags: DataFrame | None, preset: str = "v3", key: str = "grid_id") -> DataFrame:
+    """Rolling, lag, anomaly and district fire-history features over each ``key``'s dated rows.
 
     District fire history counts fire days in the 7 and 30 calendar days
     before each date (labels already known on the day); missing features
     become 0 as the models expect.
     """
-    key, order = "grid_id", "date"
+    order = "date"
     out = ts.rolling(panel, key, order, "rainfall", 3, "sum", "rain_3d_sum")
     out = ts.rolling(out, key, order, "rainfall", 7, "sum", "rain_7d_sum")
     out = ts.rolling(out, key, order, "temperature", 7, "mean", "temp_7d_mean")
@@ -294,10 +294,26 @@ def temporal_features(panel: DataFrame, zone_flags: DataFrame | None, preset: st
 
 
 def cell_temporal_features(spark: SparkSession, data_dir: str, preset: str = "v3") -> DataFrame:
-    """Rolling, lag, anomaly and district fire-history features per cell-day for a model preset."""
+    """Rolling, lag, anomaly and district fire-history features per cell-day for a model preset.
+
+    Every cell of a district carries the district's dated rows, so the
+    windows run once per district over (districts x days) rows and the
+    finished features are fanned out to the cells; the cell panel itself is
+    never sorted or shuffled by cell.
+    """
     cells = assign_cells_to_zones(spark, data_dir)
-    panel = fan_out(zone_label_rows(spark, data_dir), cells)
-    with_zone = panel.join(cells.select("grid_id", "district"), "grid_id")
+    zone_rows = zone_label_rows(spark, data_dir).select(
+        "district", "date", "ndvi", "temperature", "rainfall", "wind",
+        F.lit(None).cast("double").alias("dryness_index"),
+        F.col("thermal_count").cast("bigint").alias("firs_hotspots"),
+        F.col("fire_Dplus2").cast("int"), F.col("severity_Dplus2").cast("int"),
+    )
     flags = zp.daily_zone_fire_counts(spark, data_dir).select("district", "date", "fire_flag")
-    feats = temporal_features(with_zone, flags, preset)
-    return feats.select("grid_id", "date", *PRESETS[preset], "fire_Dplus2", "severity_Dplus2")
+    cols = [*PRESETS[preset], "fire_Dplus2", "severity_Dplus2"]
+    feats = temporal_features(zone_rows, flags, preset, key="district").select("district", "date", *cols)
+    return (
+        cells.where(F.col("district").isNotNull())
+        .select("grid_id", "district")
+        .join(checked_broadcast(feats), "district")
+        .select("grid_id", "date", *cols)
+    )
