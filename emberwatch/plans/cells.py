@@ -13,11 +13,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberwatch.functions.columns import rint_bucket
+from emberwatch.functions.columns import rint_bucket, severity_from_points, severity_points
 from emberwatch.operators import timeseries as ts
 from emberwatch.operators.ordering import hash_bucket, hash_order, number_rows
 from emberwatch.operators.spatial import checked_broadcast, match_points_to_zones, pairs_within_radius, with_utm
-from emberwatch.plans import zone_features as zf
 from emberwatch.plans import zone_panel as zp
 from emberwatch.plans.common import DEFAULT_AS_OF, to_date
 from emberwatch.session import materialize
@@ -93,10 +92,11 @@ PANEL_COLUMNS = [
 
 def zone_label_rows(spark: SparkSession, data_dir: str, horizon: int = 2) -> DataFrame:
     """District-days with measures and the fire and severity labels ``horizon`` rows ahead."""
-    panel = zp.fuse_zone_panel(spark, data_dir)
-    counts = zp.daily_zone_fire_counts(spark, data_dir).select("district", "date", "fire_flag")
-    sev = zf.severity_labels(panel).select("district", "date", "severity")
-    rows = panel.join(counts, ["district", "date"]).join(sev, ["district", "date"])
+    counts = zp.daily_zone_fire_counts(spark, data_dir)
+    panel = zp.fuse_panel(zp.clean_zone_climate(spark, data_dir), zp.interpolate_zone_ndvi_daily(spark, data_dir), counts)
+    rows = panel.join(counts.select("district", "date", "fire_flag"), ["district", "date"]).withColumn(
+        "severity", severity_from_points(severity_points("temperature", "wind", "rainfall", "ndvi"))
+    )
     return ts.lead_labels(
         rows, "district", "date", {"fire_flag": "fire_Dplus2", "severity": "severity_Dplus2"}, horizon
     )
