@@ -114,20 +114,27 @@ def ndvi_composites_16day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndvi_composites(Tables(spark, data_dir).scenes)
 
 
-def slope_aspect(dem: DataFrame, spacing: float = 100.0) -> DataFrame:
+def slope_aspect(dem: DataFrame, spacing: float = 100.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Slope and aspect (degrees, clockwise from north, downhill) from the four neighbours.
 
     Every pixel sends its elevation to itself and to the four pixels that use
     it as a neighbour; one grouped aggregate then holds all five values per
     pixel, so the raster is shuffled once instead of joined four times.
+    Columns named in ``keep`` ride along with the pixel's own message, so a
+    caller needing other bands does not join the raster back.
     """
     e = F.col("elevation").cast("double")
+
+    def message(r, c, role):
+        extras = [(F.col(k) if role == "self" else F.lit(None).cast(dem.schema[k].dataType)).alias(k) for k in keep]
+        return F.struct(r.alias("r"), c.alias("c"), F.lit(role).alias("role"), e.alias("v"), *extras)
+
     roles = F.array(
-        F.struct(F.col("row").alias("r"), F.col("col").alias("c"), F.lit("self").alias("role"), e.alias("v")),
-        F.struct(F.col("row").alias("r"), (F.col("col") - 1).alias("c"), F.lit("east").alias("role"), e.alias("v")),
-        F.struct(F.col("row").alias("r"), (F.col("col") + 1).alias("c"), F.lit("west").alias("role"), e.alias("v")),
-        F.struct((F.col("row") + 1).alias("r"), F.col("col").alias("c"), F.lit("north").alias("role"), e.alias("v")),
-        F.struct((F.col("row") - 1).alias("r"), F.col("col").alias("c"), F.lit("south").alias("role"), e.alias("v")),
+        message(F.col("row"), F.col("col"), "self"),
+        message(F.col("row"), F.col("col") - 1, "east"),
+        message(F.col("row"), F.col("col") + 1, "west"),
+        message(F.col("row") + 1, F.col("col"), "north"),
+        message(F.col("row") - 1, F.col("col"), "south"),
     )
     sent = dem.select(F.explode(roles).alias("m")).select("m.*")
 
@@ -138,7 +145,8 @@ def slope_aspect(dem: DataFrame, spacing: float = 100.0) -> DataFrame:
         return F.max(F.when(F.col("role") == role, F.lit(1))).alias(f"has_{role}")
 
     g = sent.groupBy("r", "c").agg(
-        pick("self"), pick("east"), pick("west"), pick("north"), pick("south"), has("self")
+        pick("self"), pick("east"), pick("west"), pick("north"), pick("south"), has("self"),
+        *[F.max(F.when(F.col("role") == "self", F.col(k))).alias(k) for k in keep],
     ).where(F.col("has_self") == 1)
     p = (F.col("east") - F.col("west")) / F.lit(2.0 * spacing)
     q = (F.col("north") - F.col("south")) / F.lit(2.0 * spacing)
@@ -151,6 +159,7 @@ def slope_aspect(dem: DataFrame, spacing: float = 100.0) -> DataFrame:
         F.col("self").alias("elevation"),
         slope.alias("slope"),
         aspect.alias("aspect"),
+        *keep,
     )
 
 
@@ -161,10 +170,7 @@ def terrain_slope_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buffer_means(cells: DataFrame, terrain: DataFrame, radius: float = 150.0) -> DataFrame:
     """Mean elevation, forest share, slope and aspect of terrain pixels within ``radius`` metres of each cell."""
-    derived = slope_aspect(terrain).select("row", "col", "slope", "aspect")
-    px = terrain.select("row", "col", "x", "y", F.col("elevation").cast("double").alias("elevation"), "forest").join(
-        derived, ["row", "col"], "left"
-    )
+    px = slope_aspect(terrain, keep=("x", "y", "forest"))
     pts = with_utm(px, "x", "y", "_pe", "_pn")
     centres = with_utm(cells.select("grid_id", "lat", "lon"), "lon", "lat", "_ce0", "_cn0").select("grid_id", "_ce0", "_cn0")
     pairs = pairs_within_radius(centres, pts, radius, ("_ce0", "_cn0"), ("_pe", "_pn"))
