@@ -36,9 +36,9 @@ def test_matches_reference_sql(spark, data_dir, name, query):
 
 def test_edge_points_count_for_both_neighbours(spark):
     """A point on a shared edge tags both districts; a point in a hole tags none."""
-    square = lambda x0, y0, x1, y1: [
-        {"x": x0, "y": y0}, {"x": x1, "y": y0}, {"x": x1, "y": y1}, {"x": x0, "y": y1}, {"x": x0, "y": y0}
-    ]
+    def square(x0, y0, x1, y1):
+        return [{"x": x0, "y": y0}, {"x": x1, "y": y0}, {"x": x1, "y": y1}, {"x": x0, "y": y1}, {"x": x0, "y": y0}]
+
     zones = spark.createDataFrame(
         [
             ("A", 0, [square(75.0, 9.0, 76.0, 9.5)], 75.0, 9.0, 76.0, 9.5),
