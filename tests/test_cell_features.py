@@ -54,3 +54,32 @@ def test_cell_features_equal_per_cell_windows(spark, sf_small):
     labels = got.merge(panel, on=["grid_id", "date"], suffixes=("", "_p"))
     assert (labels["fire_Dplus2"] == labels["fire_Dplus2_p"]).all()
     assert (labels["severity_Dplus2"] == labels["severity_Dplus2_p"]).all()
+
+
+def test_cell_tables_replace_rows_by_key(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    schema = (
+        "grid_id string, date date, ndvi double, temperature double, rainfall double, wind double, "
+        "dryness_index double, firs_hotspots bigint, fire_Dplus2 int, severity_Dplus2 int"
+    )
+    d1, d2, d3 = dt.date(2024, 1, 5), dt.date(2024, 1, 6), dt.date(2024, 2, 1)
+    first = [
+        ("GRID_0000001", d1, 0.5, 30.0, 1.0, 2.0, None, 3, 1, 2),
+        ("GRID_0000002", d1, 0.4, 31.0, 0.0, 3.0, None, 0, 0, 0),
+        ("GRID_0000001", d3, 0.3, 29.0, 2.0, 1.0, None, 1, 0, 1),
+    ]
+    second = [
+        ("GRID_0000001", d1, None, 33.0, 1.5, 2.5, None, 5, 0, 1),  # replaces the first row, NULL included
+        ("GRID_0000002", d2, 0.6, 28.0, 0.0, 4.0, None, 2, 1, 0),
+    ]
+    feats, labels = os.path.join(scratch_dir, "features"), os.path.join(scratch_dir, "labels")
+    cells.write_cell_tables(spark.createDataFrame(first, schema), feats, labels)
+    cells.write_cell_tables(spark.createDataFrame(second, schema), feats, labels)
+    f = {(r.grid_id, r.date): r for r in spark.read.parquet(feats).collect()}
+    lab = {(r.grid_id, r.date): (r.fire_Dplus2, r.severity_Dplus2) for r in spark.read.parquet(labels).collect()}
+    assert set(f) == set(lab) == {("GRID_0000001", d1), ("GRID_0000002", d1), ("GRID_0000001", d3), ("GRID_0000002", d2)}
+    assert f[("GRID_0000001", d1)].ndvi is None and f[("GRID_0000001", d1)].firs_hotspots == 5
+    assert lab[("GRID_0000001", d1)] == (0, 1)
+    assert f[("GRID_0000001", d3)].temperature == 29.0
