@@ -3,8 +3,8 @@
 Parquet has no MERGE, so ``upsert`` merges the touched partitions of the
 target with the updates, stages the result below the shared checkpoint
 folder, and then overwrites exactly those partitions (dynamic partition
-overwrite). Untouched partitions are never read or rewritten, and a replayed
-batch gives the same table.
+overwrite) and deletes its own staging folder. Untouched partitions are never
+read or rewritten, and a replayed batch gives the same table.
 """
 
 from __future__ import annotations
@@ -60,6 +60,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the last row per key by ``order`` (later wins); the whole row is kept, NULLs included."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
@@ -98,6 +105,7 @@ def upsert(
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    _remove_stage(spark, stage)
 
 
 def merge_keyed(
@@ -129,6 +137,7 @@ def merge_keyed(
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    _remove_stage(spark, stage)
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:

@@ -158,6 +158,7 @@ def test_satellite_upsert_stream_equals_batch(spark, scratch_dir, replay):
         ("G1", dt.datetime(2024, 3, 1, 5, 30)): (0.2, 10),
         ("G2", dt.datetime(2024, 3, 1, 5, 30)): (None, 12),
     }
+    assert not os.path.exists(stage) or os.listdir(stage) == []
 
 
 def test_live_overview_ends_at_the_batch_overview(spark):
