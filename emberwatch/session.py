@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -83,18 +84,10 @@ def materialize(df):
 
 
 def state_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's tables and stream checkpoints.
+    """A fresh folder on shared storage for a job's tables, files and stream checkpoints.
 
-    Uses the shared ``spark.checkpoint.dir``. A single-machine session
-    (``local`` master) without that setting gets a private temporary folder;
-    any other session must name shared storage.
+    It lies below ``spark.checkpoint.dir``, or below the warehouse folder
+    where that is not set; executors must reach either.
     """
-    import tempfile
-    import uuid
-
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return os.path.join(root.rstrip("/"), name, uuid.uuid4().hex)
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"emberwatch-{name}-")
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return "/".join([root.rstrip("/"), name, uuid.uuid4().hex])
