@@ -57,6 +57,11 @@ class Text:
         """Lines equal to an earlier one."""
         return len(self.lines) - len(set(self.lines))
 
+    @cached_property
+    def dup_line_chars(self) -> int:
+        """Characters in lines equal to an earlier one."""
+        return sum(map(len, self.lines)) - sum(map(len, set(self.lines)))
+
     @cached_property
     def n_repeat_words(self) -> int:
         """Words inside three-word windows that occur twice or more in the text."""
@@ -89,7 +94,7 @@ DEFAULT_RULES = (
     Rule("too few words", lambda t: t.n_words < 50),
     Rule("repeated phrases", lambda t: 100 * t.n_repeat_words > 50 * t.n_words),
     Rule("symbols instead of prose", lambda t: 10 * t.n_symbols > t.n_words),
-    Rule("repeated lines", lambda t: 10 * t.n_dup_lines > 3 * len(t.lines)),
+    Rule("repeated lines", lambda t: 10 * t.dup_line_chars > 3 * len(t.text)),
     Rule("odd word length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
     Rule("few words with letters", lambda t: _share_with_letter(t) < 0.8),
     Rule("shouting", lambda t: 5 * t.text.count("!") > t.n_words),
