@@ -30,7 +30,8 @@ from emberwatch.llm.text import slices, split_words
 MAGIC = b"EWTOKEN1"
 TRAILER = struct.Struct("<QQQII8s")  # blocks, documents, ids, bits, ids per block, magic
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 1 << 18  # words whose ids a worker remembers
+CACHED_WORDS = 1 << 19  # words whose ids a worker remembers before it starts afresh
+WORDS_AT_ONCE = 4096
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -132,20 +133,32 @@ class Encoder:
     def __init__(self, vocabulary: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.by_word = by_word
-        self.word_ids = lru_cache(CACHED_WORDS)(self._encode)
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        self.word_ids: dict[str, np.ndarray] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words side by side; the place of each token tells its word."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, ends = np.array(found.ids, np.uint32), np.cumsum([len(word) + 1 for word in words])
+        cuts = np.searchsorted([start for start, _ in found.offsets], ends).tolist()
+        self.word_ids.update((word, ids[start:end]) for word, start, end in zip(words, [0, *cuts], cuts))
+
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        if len(self.word_ids) > CACHED_WORDS:
+            self.word_ids = {}
+        new = [word for word in words if word not in self.word_ids]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[start : start + WORDS_AT_ONCE])
+        return [self.word_ids[word] for word in words]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """One array of ids per text; a null text has none."""
         if not self.by_word:
             for text in texts.to_pylist():
-                yield self._encode(text or "")
+                yield np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32)
             return
         words = split_words(texts)
         coded = words.flatten().dictionary_encode()
-        pieces = [self.word_ids(word) for word in coded.dictionary.to_pylist()]
+        pieces = self._encode_words(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         table = np.concatenate([*pieces, np.empty(0, np.uint32)])
         starts = np.cumsum(sizes) - sizes
