@@ -22,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links.select("u", "v").union(links.select("v", "u")).distinct(), "component-links")
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        rank = lambda node, seed=len(steps): F.struct(F.xxhash64(F.lit(seed), node), node)
-        lowest = F.least(F.min(rank(F.col("v"))), rank(F.col("u")))
-        step = stored(links.groupBy("u").agg(lowest.alias("low")).select(F.col("u").alias("node"), F.col("low.v").alias("root")), "component-step")
+        rank = lambda node, seed=len(steps): F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+        lowest = F.least(F.min(rank("v")), rank("u"))
+        step = stored(links.groupBy("u").agg(lowest.alias("low")).select(F.col("u").alias("node"), F.col("low.node").alias("root")), "component-step")
         steps.append(step)
         for end in ("u", "v"):
             links = links.join(step.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)

@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from emberwatch.llm.storage import stored
 from emberwatch.llm.text import slices, split_words
 
-CONTEXT = 6
+CONTEXT = 5
 END = "\n"
 MAX_NODES = 1 << 20  # trie nodes per depth in the tasks: a node needs this share of the text
 MAX_WORDS = 1 << 18  # words whose counts all tasks hold: a word needs this share of the tokens
-PIECE = 1 << 22
+COUNTED_AT_ONCE = 1 << 22  # bytes
+SCORED_AT_ONCE = 1 << 20
 CACHE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,8 +144,8 @@ class ByteModel:
     def score(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 of the probability of every text of a byte stream."""
         result, own = np.zeros(len(starts)), inside(data, starts)
-        for begin in range(CONTEXT, len(data), PIECE):
-            end = min(begin + PIECE, len(data))
+        for begin in range(CONTEXT, len(data), SCORED_AT_ONCE):
+            end = min(begin + SCORED_AT_ONCE, len(data))
             values = self.log10(sequences(data[begin - CONTEXT : end])) * own[begin:end]
             first, last = np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, end)
             result[first:last] += np.add.reduceat(values, np.r_[begin, starts[first + 1 : last]] - begin)
@@ -175,8 +176,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([found.field("values"), pa.nulls(len(found), pa.int64()), found.field("counts")], ["word", "run", "n"])
             yield pa.RecordBatch.from_pydict({"word": pa.array([END]), "run": pa.nulls(1, pa.int64()), "n": [len(texts)]})
             data, starts = byte_stream(words)
-            for begin in range(CONTEXT, len(data), PIECE):
-                piece = slice(begin - CONTEXT, begin + PIECE)
+            for begin in range(CONTEXT, len(data), COUNTED_AT_ONCE):
+                piece = slice(begin - CONTEXT, begin + COUNTED_AT_ONCE)
                 runs, counts = np.unique(sequences(data[piece])[inside(data, starts)[piece][CONTEXT:]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(runs), pa.string()), pa.array(runs), pa.array(counts)], ["word", "run", "n"])
 
