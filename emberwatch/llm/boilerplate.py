@@ -42,7 +42,7 @@ def text_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"</?[A-Za-z][^>]*>|<![^>]*>", "")
     for name, sign in ENTITIES.items():
         text = F.replace(text, F.lit(name), F.lit(sign))
-    lines = F.transform(F.split(F.regexp_replace(text, r"[^\S\n]+", " "), "\n"), F.trim)
+    lines = F.transform(F.split(F.regexp_replace(text, r"[^\S\n]+", " "), "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: line != "")
 
 
