@@ -167,5 +167,6 @@ def parse_iso_utc(c: ColumnOrName) -> Column:
     Returns NULL for text that does not parse. The session clock must be UTC.
     """
     s = _col(c)
-    pattern = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
-    return F.when(s.rlike(pattern), F.try_to_timestamp(s))
+    pattern = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+    with_seconds = F.regexp_replace(s, r"(?<=[T ]\d{2}:\d{2})(?=Z|[+-])", ":00")
+    return F.when(s.rlike(pattern), F.try_to_timestamp(with_seconds))

@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.functions.columns import canonical_name, nan_to_null
-from emberwatch.operators.spatial import checked_broadcast
 
 
 def with_group_stats(df: DataFrame, by: str, stats: Mapping[str, Column]) -> DataFrame:
     """``df`` with per-``by`` statistics as extra columns (NULL keys form one group, as in a window)."""
     table = df.groupBy(F.col(by).alias("_gk")).agg(*[e.alias(k) for k, e in stats.items()])
-    return df.join(checked_broadcast(table), F.col(by).eqNullSafe(F.col("_gk")), "left").drop("_gk")
+    return df.join(table, F.col(by).eqNullSafe(F.col("_gk")), "left").drop("_gk")
 
 # Study region of the project: latitude and longitude bounds, inclusive.
 REGION_BOX = {"lat_min": 8.2, "lat_max": 12.8, "lon_min": 74.8, "lon_max": 77.5}
@@ -113,7 +112,7 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_group_mean(df: DataFrame, history: DataFrame, key: str, date: str, cols: Sequence[str]) -> DataFrame:
     """Fill with the key's all-history mean, else with that day's mean over keys."""
     key_means = history.groupBy(key).agg(*[F.avg(c).alias(f"_km_{c}") for c in cols])
-    joined = with_group_stats(df.join(checked_broadcast(key_means), key, "left"), date, {f"_dm_{c}": F.avg(c) for c in cols})
+    joined = with_group_stats(df.join(key_means, key, "left"), date, {f"_dm_{c}": F.avg(c) for c in cols})
     return joined.withColumns(
         {c: F.coalesce(F.col(c), F.col(f"_km_{c}"), F.col(f"_dm_{c}")) for c in cols}
     ).drop(*[f"_km_{c}" for c in cols], *[f"_dm_{c}" for c in cols])

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberwatch.operators.spatial import checked_broadcast
 
 
 def _order_cols(order: Sequence[str | Column], descending: bool) -> list[Column]:
@@ -46,10 +45,13 @@ def number_rows(
         F.sum("_n").over(Window.partitionBy(*parts).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)),
     ).select(*parts, "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy(*parts, "_bucket").orderBy(*_order_cols(order, descending))) - 1
+    keys = [*parts, "_bucket"]
+    offsets = offsets.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)], "_offset")
+    same = [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(keys)]
     return (
-        tagged.join(checked_broadcast(offsets), [*parts, "_bucket"])
+        tagged.join(offsets, same)
         .withColumn(out, (F.col("_offset") + local).cast("bigint"))
-        .drop("_bucket", "_offset")
+        .drop("_bucket", "_offset", *[f"_key{i}" for i in range(len(keys))])
     )
 
 
@@ -86,7 +88,7 @@ def running_sums(
     w = Window.partitionBy("_bucket").orderBy(key).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
     )
-    out = tagged.join(checked_broadcast(offsets), "_bucket")
+    out = tagged.join(offsets, "_bucket")
     return out.select(
         order,
         *sums,

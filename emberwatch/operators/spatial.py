@@ -13,8 +13,8 @@ the problem into an equi-join:
   side is copied to its 3 x 3 neighbour buckets and the exact distance test
   follows the equi-join.
 
-Broadcasts are guarded by a row count; above the limit the same join runs as
-a shuffle join, where adaptive execution splits skewed tiles.
+Spark broadcasts the smaller side where its size in bytes allows it; else the
+join shuffles, and adaptive execution splits skewed tiles.
 """
 
 from __future__ import annotations
@@ -25,24 +25,6 @@ from pyspark.sql import functions as F
 from emberwatch.functions.geometry import point_predicate_sql, ring_edges, utm_columns
 
 DEFAULT_TILE = 0.1
-BROADCAST_MAX_ROWS = 200_000
-
-
-_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows; else leave it to a shuffle join.
-
-    The row count is measured once per canonical plan and session, so a job
-    that builds the same small side several times pays for one count.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
 
 
 def _edge_touches_box_sql(x0: str, y0: str, x1: str, y1: str) -> str:
@@ -138,7 +120,7 @@ def match_points_to_zones(
     matching zone by name. ``keep_unmatched`` keeps points without a match
     with a NULL zone.
     """
-    index = checked_broadcast(zone_tile_index(zones, key, tile))
+    index = zone_tile_index(zones, key, tile)
     tagged = points.withColumns(
         {
             "_px": F.col(lon).cast("double"),
@@ -192,7 +174,7 @@ def match_points_to_boxes(
             )
         )
     )
-    index = checked_broadcast(tiles)
+    index = tiles
     names = F.expr(
         "array_distinct(transform(filter(boxes, b -> _px >= b.xmin AND _px <= b.xmax "
         "AND _py >= b.ymin AND _py <= b.ymax), b -> b.name))"
@@ -253,7 +235,7 @@ def pairs_within_radius(
         }
     )
     if broadcast_centres:
-        c = checked_broadcast(c)
+        c = c
     dx = F.col("_ce") - F.col("_oe")
     dy = F.col("_cn") - F.col("_on")
     return (

@@ -91,28 +91,24 @@ def ewma_ratio(span: float) -> float:
 def ewma(df: DataFrame, key, order, col: str, span: float = 3, out: str | None = None) -> DataFrame:
     """Adjusted exponentially weighted mean ``sum(r^i x[t-i]) / sum(r^i)``, ``r = 1 - 2 / (span + 1)``.
 
-    NULL terms drop out of both sums. The frame reaches back as many rows as
-    it takes for ``r^i`` to fall below double precision (57 rows at span 3),
-    so older rows could not change the result.
+    NULL terms drop out of both sums, so a NULL row repeats the mean before it.
+    The frame reaches back over as many values as it takes for ``r^i`` to fall
+    below double precision (57 at span 3), so older ones could not change the
+    result. Weights count from the latest value; both sums have the same factor.
     """
     r = ewma_ratio(span)
     depth = max(1, math.ceil(math.log(1e-17) / math.log(r))) if 0 < r < 1 else 1
-    # collect_list skips NULL structs only, so NULL values stay and are skipped below.
-    tmp = df.withColumn("_rn", F.row_number().over(_w(key, order)))
-    f = _w(key, order).rowsBetween(-depth, 0)
-    hist = F.collect_list(F.struct(F.col("_rn").alias("i"), F.col(col).cast("double").alias("v"))).over(f)
-    tmp = tmp.withColumn("_hist", hist)
-    num = F.aggregate(
-        "_hist",
-        F.lit(0.0),
-        lambda acc, e: acc + F.when(e.v.isNotNull(), F.pow(F.lit(r), F.col("_rn") - e.i) * e.v).otherwise(0.0),
-    )
-    den = F.aggregate(
-        "_hist",
-        F.lit(0.0),
-        lambda acc, e: acc + F.when(e.v.isNotNull(), F.pow(F.lit(r), F.col("_rn") - e.i)).otherwise(0.0),
-    )
-    return tmp.withColumn(out or f"{col}_ema", F.try_divide(num, F.when(den > 0, den))).drop("_rn", "_hist")
+    keys = [key] if isinstance(key, str) else list(key)
+    w = _w(key, order)
+    # Rows are framed by the number of values so far; NULL rows share the number of the value before them.
+    tmp = df.withColumns({"_rn": F.row_number().over(w), "_values": F.count(col).over(w.rowsBetween(Window.unboundedPreceding, 0))})
+    value = F.when(F.col(col).isNotNull(), F.struct(F.col("_rn").alias("i"), F.col(col).cast("double").alias("v")))
+    tmp = tmp.withColumn("_hist", F.collect_list(value).over(Window.partitionBy(*keys).orderBy("_values").rangeBetween(-depth, 0)))
+    latest = F.array_max(F.transform("_hist", lambda e: e.i))
+    weight = lambda e: F.pow(F.lit(r), latest - e.i)
+    num = F.aggregate("_hist", F.lit(0.0), lambda acc, e: acc + weight(e) * e.v)
+    den = F.aggregate("_hist", F.lit(0.0), lambda acc, e: acc + weight(e))
+    return tmp.withColumn(out or f"{col}_ema", F.try_divide(num, F.when(den > 0, den))).drop("_rn", "_values", "_hist")
 
 
 def fill_forward_back(df: DataFrame, key, order, cols: Sequence[str]) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from emberwatch.functions.columns import rint_bucket, severity_from_points, severity_points
 from emberwatch.operators import timeseries as ts
 from emberwatch.operators.ordering import hash_bucket, hash_order, number_rows
-from emberwatch.operators.spatial import checked_broadcast, match_points_to_zones, pairs_within_radius, with_utm
+from emberwatch.operators.spatial import match_points_to_zones, pairs_within_radius, with_utm
 from emberwatch.plans import zone_panel as zp
 from emberwatch.plans.common import DEFAULT_AS_OF, to_date
-from emberwatch.session import materialize
+from emberwatch.session import materialize, store_path
 from emberwatch.sources.tables import Tables
 
 
@@ -104,7 +104,7 @@ def zone_label_rows(spark: SparkSession, data_dir: str, horizon: int = 2) -> Dat
 
 def fan_out(zone_rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Copy each district-day to every cell of the district; districts without cells vanish."""
-    zone_side = checked_broadcast(
+    zone_side = (
         zone_rows.select(
             "district", "date", "ndvi", "temperature", "rainfall", "wind",
             F.lit(None).cast("double").alias("dryness_index"),
@@ -117,11 +117,19 @@ def fan_out(zone_rows: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def cell_panel_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell training panel: each district-day with its D+2 labels copied to the district's cells."""
     return fan_out(zone_label_rows(spark, data_dir), assign_cells_to_zones(spark, data_dir))
 
 
+def cell_panel_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored feature and label tables up to date and return the panel that they make up."""
+    features, labels = (store_path(spark, data_dir, name) for name in ("cell-features", "cell-labels"))
+    panel = materialize(cell_panel(spark, data_dir))
+    write_cell_tables(panel, features, labels)
+    return panel
+
+
 def write_cell_tables(panel: DataFrame, features_path: str, labels_path: str) -> None:
     """Upsert the feature and label tables keyed by (grid_id, date), partitioned by month."""
     from emberwatch.sources.sinks import upsert
@@ -151,7 +159,7 @@ def ordered_split_of(panel: DataFrame, test_frac: float = 0.2) -> DataFrame:
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 80 percent of panel rows by (date, grid_id) train, the rest test."""
-    return ordered_split_of(cell_panel_fanout(spark, data_dir)).select("grid_id", "date", "is_train")
+    return ordered_split_of(cell_panel(spark, data_dir)).select("grid_id", "date", "is_train")
 
 
 def min_class_cut(panel: DataFrame, min_count: int = 500, test_frac: float = 0.2, step_frac: float = 0.02) -> DataFrame:
@@ -188,7 +196,7 @@ def min_class_cut(panel: DataFrame, min_count: int = 500, test_frac: float = 0.2
 
 def min_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train-test cut leaving at least 500 High rows in test, stepped back from 80 percent."""
-    return min_class_cut(cell_panel_fanout(spark, data_dir))
+    return min_class_cut(cell_panel(spark, data_dir))
 
 
 def stratified_split(df: DataFrame, keys: list[str], label: str, test_frac: float = 0.3, seed: int = 42) -> DataFrame:
@@ -211,7 +219,7 @@ def stratified_split(df: DataFrame, keys: list[str], label: str, test_frac: floa
 
 def random_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded, repeatable 30 percent hold-out of the cell panel stratified by fire label."""
-    panel = cell_panel_fanout(spark, data_dir).select("grid_id", "date", "fire_Dplus2")
+    panel = cell_panel(spark, data_dir).select("grid_id", "date", "fire_Dplus2")
     return stratified_split(panel, ["grid_id", "date"], "fire_Dplus2").select("grid_id", "date", "fire_Dplus2", "is_test")
 
 
@@ -237,7 +245,7 @@ def class_weight_table(df: DataFrame, label: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire-label class weights of the panel's training rows under both schemes."""
-    split = ordered_split_of(cell_panel_fanout(spark, data_dir))
+    split = ordered_split_of(cell_panel(spark, data_dir))
     return class_weight_table(split.where("is_train"), "fire_Dplus2")
 
 
@@ -258,12 +266,15 @@ PRESETS = {
 PRESETS["v3"] = PRESETS["v2"]
 
 
+TERRAIN = ("elevation", "slope", "aspect")
+
+
 def temporal_features(panel: DataFrame, zone_flags: DataFrame | None, preset: str = "v3", key: str = "grid_id") -> DataFrame:
     """Rolling, lag, anomaly and district fire-history features over each ``key``'s dated rows.
 
     District fire history counts fire days in the 7 and 30 calendar days
-    before each date (labels already known on the day); missing features
-    become 0 as the models expect.
+    before each date (labels already known on the day); missing values become
+    0 as the models expect. Terrain is left to the caller, who knows the cells.
     """
     order = "date"
     out = ts.rolling(panel, key, order, "rainfall", 3, "sum", "rain_3d_sum")
@@ -285,11 +296,10 @@ def temporal_features(panel: DataFrame, zone_flags: DataFrame | None, preset: st
         hist = ts.zone_fire_history(zone_flags, "district", "date", "fire_flag").select(
             "district", "date", "dist_fire_7d", "dist_fire_30d"
         )
-        out = out.join(checked_broadcast(hist), ["district", "date"], "left")
-    feats = PRESETS[preset]
-    for c in feats:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(0.0))
+        out = out.join(hist, ["district", "date"], "left")
+    feats = [c for c in PRESETS[preset] if c not in TERRAIN]
+    if missing := [c for c in feats if c not in out.columns]:
+        raise ValueError(f"the panel has no source for {', '.join(missing)}")
     return out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in feats})
 
 
@@ -310,10 +320,11 @@ def cell_temporal_features(spark: SparkSession, data_dir: str, preset: str = "v3
     )
     flags = zp.daily_zone_fire_counts(spark, data_dir).select("district", "date", "fire_flag")
     cols = [*PRESETS[preset], "fire_Dplus2", "severity_Dplus2"]
-    feats = temporal_features(zone_rows, flags, preset, key="district").select("district", "date", *cols)
-    return (
-        cells.where(F.col("district").isNotNull())
-        .select("grid_id", "district")
-        .join(checked_broadcast(feats), "district")
-        .select("grid_id", "date", *cols)
-    )
+    per_zone = [c for c in cols if c not in TERRAIN]
+    feats = temporal_features(zone_rows, flags, preset, key="district").select("district", "date", *per_zone)
+    cells = cells.where(F.col("district").isNotNull()).select("grid_id", "district")
+    if len(per_zone) < len(cols):
+        from emberwatch.plans.raster import sample_buffers  # that module builds on this one
+
+        cells = cells.join(sample_buffers(spark, data_dir), "grid_id", "left").fillna(0.0, list(TERRAIN))
+    return cells.join(feats, "district").select("grid_id", "date", *cols)

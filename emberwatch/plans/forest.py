@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.geometry import utm_columns
 from emberwatch.operators.ordering import number_rows
-from emberwatch.operators.spatial import checked_broadcast
 from emberwatch.operators.timeseries import interpolate_daily
 from emberwatch.plans import raster as rp
 from emberwatch.plans import weather as wx
@@ -129,7 +128,7 @@ def forest_regions(mask: DataFrame) -> DataFrame:
     totals = out.groupBy("region_id").agg(F.sum("n_pixels").alias("region_pixels")).withColumn(
         "region_area_deg2", F.col("region_pixels") * F.lit(STEP * STEP)
     )
-    return out.join(checked_broadcast(totals), "region_id")
+    return out.join(totals, "region_id")
 
 
 def polygonize_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +191,7 @@ def clip_forest(regions: DataFrame, zones: DataFrame) -> DataFrame:
     lowest_y = F.greatest(F.floor(F.col("ymin") / tile), F.floor(F.col("zy0") / tile))
     pairs = (
         tiles(runs, "xmin", "ymin", "xmax", "ymax")
-        .join(checked_broadcast(tiles(parts, "zx0", "zy0", "zx1", "zy1")), ["_tx", "_ty"])
+        .join(tiles(parts, "zx0", "zy0", "zx1", "zy1"), ["_tx", "_ty"])
         .where(
             (F.col("xmin") <= F.col("zx1")) & (F.col("zx0") <= F.col("xmax"))
             & (F.col("ymin") <= F.col("zy1")) & (F.col("zy0") <= F.col("ymax"))
@@ -311,10 +310,10 @@ def cell_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     px = t.scenes.select("row", "col", "x", "y").distinct().select(
         "row", "col", F.floor(e / size).alias("sx"), F.floor(n / size).alias("sy")
     )
-    cell_sq = checked_broadcast(cells.select("cell_id", "sx", "sy"))
+    cell_sq = cells.select("cell_id", "sx", "sy")
     px_cell = px.join(cell_sq, ["sx", "sy"]).select("row", "col", "cell_id")
     ndvi = (
-        scenes.join(checked_broadcast(px_cell), ["row", "col"]).groupBy("cell_id", "date").agg(F.avg("ndvi").alias("ndvi"))
+        scenes.join(px_cell, ["row", "col"]).groupBy("cell_id", "date").agg(F.avg("ndvi").alias("ndvi"))
         .where(F.col("ndvi").isNotNull())
     )
     ndvi_daily = interpolate_daily(ndvi, "cell_id", "date", "ndvi")
@@ -327,8 +326,8 @@ def cell_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     pixels = daily.select("latitude", "longitude").distinct().select(
         "latitude", "longitude", (F.rint(F.col("latitude") / 0.05) * 0.05).alias("_plat"), (F.rint(F.col("longitude") / 0.05) * 0.05).alias("_plon")
     )
-    cell_px = near.join(checked_broadcast(pixels), ["_plat", "_plon"]).select("cell_id", "latitude", "longitude")
-    weather = daily.join(checked_broadcast(cell_px), ["latitude", "longitude"]).select(
+    cell_px = near.join(pixels, ["_plat", "_plon"]).select("cell_id", "latitude", "longitude")
+    weather = daily.join(cell_px, ["latitude", "longitude"]).select(
         "cell_id", "date", "temperature", "humidity", "wind_speed", "rainfall"
     )
     de, dn = utm_columns("longitude", "latitude")

@@ -26,7 +26,7 @@ from emberwatch.plans import raster as rp
 from emberwatch.plans import zone_features as zf
 from emberwatch.plans import zone_panel as zp
 from emberwatch.plans.common import DEFAULT_AS_OF, to_date
-from emberwatch.session import materialize, state_root
+from emberwatch.session import materialize, store_path
 from emberwatch.sources.sinks import path_exists
 from emberwatch.sources.tables import Tables
 
@@ -44,10 +44,9 @@ def _cached(spark: SparkSession, data_dir: str, name: str, build):
     return _FITTED[key]
 
 
-def model_dir(spark: SparkSession, name: str, version: str = MODEL_VERSION) -> str:
-    """Where a fitted model of ``name`` and ``version`` is saved."""
-    root = _cached(spark, "", "model-root", lambda: state_root(spark, "models"))
-    return os.path.join(root, name, version)
+def model_dir(spark: SparkSession, data_dir: str, name: str, version: str = MODEL_VERSION) -> str:
+    """Where the model of ``name`` and ``version`` fitted to the tables in ``data_dir`` is saved."""
+    return store_path(spark, data_dir, "models", name, version)
 
 
 # --- the cell panel with terrain, split in time --------------------------------------
@@ -57,7 +56,7 @@ def cell_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows with terrain attributes and ``is_train`` (first 80 percent by date, cell)."""
 
     def build():
-        panel = cp.cell_panel_fanout(spark, data_dir)
+        panel = cp.cell_panel(spark, data_dir)
         buffers = rp.sample_buffers(spark, data_dir)
         rows = ml.fill_features(rp.backfill_static(panel, buffers), FIRE_FEATURES)
         return materialize(cp.ordered_split_of(rows))
@@ -67,9 +66,9 @@ def cell_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_fire(spark: SparkSession, data_dir: str):
     rows = cell_training_rows(spark, data_dir)
-    train = ml.sized(ml.with_weights(rows.where("is_train").withColumn("label", F.col("fire_Dplus2").cast("double")), "label"))
+    train = ml.placed(ml.with_weights(rows.where("is_train").withColumn("label", F.col("fire_Dplus2").cast("double")), "label"))
     model = ml.gbt_pipeline(FIRE_FEATURES, "label", 300, 0.05, 6, weight="weight").fit(train)
-    ml.save_model(model, model_dir(spark, "fire"))
+    ml.save_model(model, model_dir(spark, data_dir, "fire"))
     return model
 
 
@@ -82,8 +81,18 @@ def train_fire_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fire_model(spark, data_dir)
     test = cell_training_rows(spark, data_dir).where(~F.col("is_train"))
     scored = model.transform(test).withColumn("fire_prob", vector_to_array("probability")[1])
+    train = cell_training_rows(spark, data_dir).where("is_train")
+    counts = train.agg(F.count_if(F.col("fire_Dplus2") == 0).alias("neg"), F.count_if(F.col("fire_Dplus2") == 1).alias("pos")).first()
+    weight = counts.neg / max(1, counts.pos)
+    # The weight of positive rows multiplies their odds; dividing by it gives their actual rate.
+    calibrated = F.try_divide("fire_prob", F.col("fire_prob") + F.lit(weight) * (F.lit(1.0) - F.col("fire_prob")))
     return scored.select(
-        "grid_id", "date", "fire_Dplus2", "fire_prob", (F.col("fire_prob") >= FIRE_CUT).cast("int").alias("fire_pred")
+        "grid_id",
+        "date",
+        "fire_Dplus2",
+        "fire_prob",
+        (F.col("fire_prob") >= FIRE_CUT).cast("int").alias("fire_pred"),
+        calibrated.alias("calibrated_prob"),
     )
 
 
@@ -97,9 +106,9 @@ def _fit_severity(spark: SparkSession, data_dir: str):
         return None
     if len(labels) == 1:
         return float(next(iter(labels)))
-    train = ml.sized(ml.with_weights(train, "label", "balanced"))
+    train = ml.placed(ml.with_weights(train, "label", "balanced"))
     model = ml.gbt_pipeline(FIRE_FEATURES, "label", 400, 0.03, 6, weight="weight").fit(train)
-    ml.save_model(model, model_dir(spark, "severity"))
+    ml.save_model(model, model_dir(spark, data_dir, "severity"))
     return model
 
 
@@ -151,7 +160,7 @@ def explain_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fire_model(spark, data_dir)
     test = cell_training_rows(spark, data_dir).where(~F.col("is_train"))
-    return explain_rows(test, model_dir(spark, "fire"), FIRE_FEATURES)
+    return explain_rows(test, model_dir(spark, data_dir, "fire"), FIRE_FEATURES)
 
 
 def backtest_severity(spark: SparkSession, data_dir: str, train_year: int = 2022, test_year: int = 2023) -> DataFrame:
@@ -161,7 +170,7 @@ def backtest_severity(spark: SparkSession, data_dir: str, train_year: int = 2022
     test = rows.where(F.year("date") == test_year)
     labels = {r[0] for r in train.select("label").distinct().collect()}
     if len(labels) == 2:
-        model = ml.gbt_pipeline(FIRE_FEATURES, "label", 300, 0.03, 6, weight="weight").fit(ml.sized(ml.with_weights(train, "label")))
+        model = ml.gbt_pipeline(FIRE_FEATURES, "label", 300, 0.03, 6, weight="weight").fit(ml.placed(ml.with_weights(train, "label")))
         scored = model.transform(test).withColumn("pred", F.col("prediction").cast("int"))
     else:
         scored = test.withColumn("pred", F.lit(int(next(iter(labels))) if labels else 0))
@@ -174,11 +183,13 @@ def backtest_severity(spark: SparkSession, data_dir: str, train_year: int = 2022
 def forecast_cells(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, version: str = MODEL_VERSION) -> DataFrame:
     """D+2 fire and severity forecast per cell from current features, the bucket forecast and the saved models."""
     t = Tables(spark, data_dir)
-    fire = fire_model(spark, data_dir)
+    if version == MODEL_VERSION:
+        fire_model(spark, data_dir)
+    saved = model_dir(spark, data_dir, "fire", version)
+    if not path_exists(spark, saved):
+        raise ValueError(f"no fire model of version {version!r} is saved for {data_dir}")
+    fire = PipelineModel.load(saved)
     sev = severity_model(spark, data_dir)
-    saved = model_dir(spark, "fire", version)
-    if path_exists(spark, saved):
-        fire = PipelineModel.load(saved)
     feats = rp.enrich(t.grid_cells, t.detections, t.scenes, t.terrain, as_of)
     weather = fc.attach_forecast(t.grid_cells, t.forecast_replies, f"{to_date(as_of)} 00:00:00")
     rows = auto_rescale(feats.join(weather.drop("lat", "lon"), "grid_id"), "ndvi")
@@ -203,7 +214,7 @@ def write_forecast(forecast: DataFrame, path: str) -> None:
 def forecast_cells_d2(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Operational two-day-ahead fire and severity forecast per grid cell."""
     out = forecast_cells(spark, data_dir, as_of)
-    write_forecast(out, os.path.join(model_dir(spark, "forecasts"), "table"))
+    write_forecast(out, os.path.join(model_dir(spark, data_dir, "forecasts"), "table"))
     return out
 
 
@@ -247,9 +258,9 @@ def _fit_surge(spark: SparkSession, data_dir: str):
     balanced = ml.oversample(
         train, SURGE_FEATURES, "surge_label", key_cols=["district", "date"], distance_features=SMOTE_FEATURES
     )
-    data = ml.sized(balanced.withColumn("label", F.col("surge_label").cast("double")))
+    data = ml.placed(balanced.withColumn("label", F.col("surge_label").cast("double")))
     model = ml.gbt_pipeline(SURGE_FEATURES, "label", 300, 0.03, 6).fit(data)
-    ml.save_model(model, model_dir(spark, "surge"))
+    ml.save_model(model, model_dir(spark, data_dir, "surge"))
     return model
 
 
@@ -268,7 +279,7 @@ def cross_validate_forest(spark: SparkSession, data_dir: str, folds: int = 5, tr
     rows = surge_rows(spark, data_dir).drop("pos", "is_train").withColumn("label", F.col("surge_label").cast("double"))
     h = hash_order(["district", "date"], seed)
     ranked = number_rows(rows.withColumn("_h", h), ["_h", "district", "date"], hash_bucket(F.col("_h")))
-    data = ml.sized(ranked.withColumn("fold", (F.col("pos") % folds).cast("int")).drop("_h", "pos"))
+    data = ml.placed(ranked.withColumn("fold", (F.col("pos") % folds).cast("int")).drop("_h", "pos"))
     results = []
     for k in range(folds):
         model = ml.forest_pipeline(SURGE_FEATURES, "label", trees, seed).fit(data.where(F.col("fold") != k))
@@ -302,9 +313,9 @@ def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_sequence(spark: SparkSession, data_dir: str):
     rows = sequence_rows(spark, data_dir)
     feats = [f"x{i}" for i in range(70)]
-    data = ml.sized(rows.withColumn("y", F.coalesce("y", F.lit(0.0))))
+    data = ml.placed(rows.withColumn("y", F.coalesce("y", F.lit(0.0))))
     model = ml.gbt_pipeline(feats, "y", 100, 0.1, 5, regression=True, validation="is_val").fit(data)
-    ml.save_model(model, model_dir(spark, "sequence"))
+    ml.save_model(model, model_dir(spark, data_dir, "sequence"))
     return model
 
 
@@ -332,7 +343,7 @@ def train_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rolling(rows, "district", "date", "seq_pred", 3, "mean", "seq_pred_3d")
     feats = SURGE_FEATURES + ["seq_pred", "seq_pred_3d"]
     rows = materialize(standard_scale(rows, feats, fit_on=rows.where("is_train")))
-    train = ml.sized(ml.with_weights(rows.where("is_train").withColumn("label", F.col("surge_label").cast("double")), "label"))
+    train = ml.placed(ml.with_weights(rows.where("is_train").withColumn("label", F.col("surge_label").cast("double")), "label"))
     model = ml.gbt_pipeline(feats, "label", 300, 0.03, 6, weight="weight").fit(train)
     train_scores = model.transform(train).withColumn("probability", vector_to_array("probability")[1])
     cut = metrics.best_f1_threshold(train_scores, "surge_label", "probability").first()

@@ -19,10 +19,11 @@ from emberwatch.functions.columns import ndvi as ndvi_expr
 from emberwatch.functions.geometry import EDGE_SQL
 from emberwatch.operators.cleaning import impute_median
 from emberwatch.operators.ordering import number_rows
-from emberwatch.operators.spatial import checked_broadcast, match_points_to_zones, pairs_within_radius, with_utm
+from emberwatch.operators.spatial import match_points_to_zones, pairs_within_radius, with_utm
 from emberwatch.plans import cells as cp
 from emberwatch.plans import weather as wx
 from emberwatch.plans.common import DEFAULT_AS_OF, PERIOD_END, PERIOD_START, every_day, to_date
+from emberwatch.session import store_path
 from emberwatch.sources.sinks import export_geojson
 from emberwatch.sources.tables import Tables
 
@@ -49,7 +50,7 @@ def zonal_ndvi_per_scene(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pixel NDVI per district and scene; NULL and 0 pixels where a district has none."""
     t = Tables(spark, data_dir)
     scenes = scene_ndvi(t.scenes)
-    mapping = checked_broadcast(scene_pixel_zones(t.scenes, t.zones))
+    mapping = scene_pixel_zones(t.scenes, t.zones)
     per = scenes.join(mapping, ["row", "col"]).groupBy("district", "scene_ts").agg(
         F.avg("ndvi").alias("ndvi"), F.count("ndvi").alias("n_pixels")
     )
@@ -78,7 +79,7 @@ def cloud_free_ndvi(
     medians = targets.groupBy("row", "col", "date").agg(
         F.median(F.col("b4").cast("double")).alias("m4"), F.median(F.col("b8").cast("double")).alias("m8")
     )
-    mapping = checked_broadcast(scene_pixel_zones(scenes, zones))
+    mapping = scene_pixel_zones(scenes, zones)
     zonal = (
         medians.withColumn("ndvi", ndvi_expr("m8", "m4"))
         .join(mapping, ["row", "col"])
@@ -198,14 +199,18 @@ def sample_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_static(panel: DataFrame, attrs: DataFrame, key: str = "grid_id", cols=("elevation", "slope", "aspect")) -> DataFrame:
-    """Set static attributes on every row of a key's history (one attribute row per key)."""
-    side = checked_broadcast(attrs.select(key, *cols))
-    return panel.drop(*[c for c in cols if c in panel.columns]).join(side, key, "left")
+    """Set static attributes on every row of a key's history (one attribute row per key).
+
+    Rows whose key has no new value keep the one they have.
+    """
+    joined = panel.join(attrs.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]), key, "left")
+    values = {c: F.coalesce(f"_new_{c}", c) if c in panel.columns else F.col(f"_new_{c}") for c in cols}
+    return joined.withColumns(values).drop(*[f"_new_{c}" for c in cols])
 
 
 def backfill_cell_terrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell panel's label rows with each cell's elevation, slope and aspect."""
-    panel = cp.cell_panel_fanout(spark, data_dir)
+    panel = cp.cell_panel(spark, data_dir)
     buffers = sample_buffers(spark, data_dir)
     return backfill_static(panel, buffers).select(
         "grid_id", "date", "fire_Dplus2", "severity_Dplus2", "elevation", "slope", "aspect"
@@ -217,7 +222,7 @@ def latest_scene_ndvi(cells: DataFrame, scenes: DataFrame, as_of=DEFAULT_AS_OF,
     px = scenes.select("row", "col", "x", "y").distinct()
     pts = with_utm(px, "x", "y", "_pe", "_pn")
     centres = with_utm(cells.select("grid_id", "lat", "lon"), "lon", "lat", "_ce0", "_cn0").select("grid_id", "_ce0", "_cn0")
-    near = checked_broadcast(pairs_within_radius(centres, pts, radius, ("_ce0", "_cn0"), ("_pe", "_pn")).select("grid_id", "row", "col"))
+    near = pairs_within_radius(centres, pts, radius, ("_ce0", "_cn0"), ("_pe", "_pn")).select("grid_id", "row", "col")
     recent = scene_ndvi(scenes.where(F.to_date("scene_ts") <= F.lit(to_date(as_of))))
     per_scene = (
         recent.join(near, ["row", "col"])
@@ -372,8 +377,8 @@ def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_zone_geojson(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """District polygons as GeoJSON features, one per polygon part; written as text when ``out_path`` is given."""
-    return export_geojson(Tables(spark, data_dir).zones, out_path or "")
+    """Write district polygons as GeoJSON text, one feature per polygon part, to ``out_path`` or the job's store."""
+    return export_geojson(Tables(spark, data_dir).zones, out_path or store_path(spark, data_dir, "zones-geojson"))
 
 
 # --- per-site daily table ---------------------------------------------------------
@@ -394,7 +399,7 @@ def site_daily(
     in_range = (F.col("date") >= F.lit(s)) & (F.col("date") < F.lit(e))
 
     spx = with_utm(scenes.select("row", "col", "x", "y").distinct(), "x", "y", "_pe", "_pn")
-    scene_near = checked_broadcast(pairs_within_radius(centres, spx, radius, ("_ce0", "_cn0"), ("_pe", "_pn")).select("grid_id", "row", "col"))
+    scene_near = pairs_within_radius(centres, spx, radius, ("_ce0", "_cn0"), ("_pe", "_pn")).select("grid_id", "row", "col")
     veg = (
         scene_ndvi(scenes.withColumn("date", F.to_date("scene_ts")).where(in_range))
         .join(scene_near, ["row", "col"])
@@ -403,7 +408,7 @@ def site_daily(
     )
     daily = wx.daily_pixels(hourly.where((F.col("valid_time") >= F.lit(s).cast("timestamp")) & (F.col("valid_time") < F.lit(e).cast("timestamp"))))
     wpx = with_utm(hourly.select("latitude", "longitude").distinct(), "longitude", "latitude", "_pe", "_pn")
-    w_near = checked_broadcast(
+    w_near = (
         pairs_within_radius(centres, wpx, radius, ("_ce0", "_cn0"), ("_pe", "_pn")).select("grid_id", "latitude", "longitude")
     )
     weather = daily.join(w_near, ["latitude", "longitude"]).groupBy("grid_id", "date").agg(

@@ -19,6 +19,8 @@ from emberwatch.operators.timeseries import rolling
 from emberwatch.plans import zone_features as zf
 from emberwatch.plans import zone_panel as zp
 from emberwatch.plans.common import DEFAULT_AS_OF
+from emberwatch.session import materialize, store_path
+from emberwatch.sources.sinks import export_csv, upsert
 from emberwatch.sources.tables import Tables
 
 KEY, ORDER = "district", "date"
@@ -98,8 +100,10 @@ def surge_alert_rows(scored: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District-days whose surge probability exceeds 0.8."""
-    return surge_alert_rows(smooth_scores(spark, data_dir))
+    """District-days whose surge probability exceeds 0.8; they replace the stored alert table."""
+    path = store_path(spark, data_dir, "surge-alerts")
+    write_alerts(surge_alert_rows(smooth_scores(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
@@ -171,15 +175,24 @@ def publish(scored: DataFrame, version: str = MODEL_VERSION, keys=(KEY, ORDER))
     )
 
 
-def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published district predictions with forecast date, severity and model version."""
+def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District predictions with forecast date, severity and model version."""
     return publish(score_cascade(spark, data_dir))
 
 
+def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the district predictions: upsert the stored table, export a CSV of the same rows and return them."""
+    rows = materialize(predictions(spark, data_dir))
+    month = F.date_format(ORDER, "yyyy-MM")
+    upsert(rows.withColumn("month", month), store_path(spark, data_dir, "predictions"), [KEY, ORDER], ["month"])
+    export_csv(rows, store_path(spark, data_dir, "predictions-csv"))
+    return rows
+
+
 def severity_alerts(spark: SparkSession, data_dir: str, day=DEFAULT_AS_OF) -> DataFrame:
     """The day's High-severity predictions with the probability of High and the recommended action."""
     return (
-        prediction_table(spark, data_dir)
+        predictions(spark, data_dir)
         .where((F.col(ORDER) == F.lit(day).cast("date")) & (F.col("severity_pred") == "High"))
         .select(KEY, ORDER, "prob_high", recode("severity_pred", SEVERITY_ACTIONS).alias("action"))
     )
@@ -188,7 +201,7 @@ def severity_alerts(spark: SparkSession, data_dir: str, day=DEFAULT_AS_OF) -> Da
 def zone_risk_layer(spark: SparkSession, data_dir: str, day=DEFAULT_AS_OF) -> DataFrame:
     """Every district polygon part with the day's risk and severity; unscored districts kept."""
     preds = (
-        prediction_table(spark, data_dir)
+        predictions(spark, data_dir)
         .where(F.col(ORDER) == F.lit(day).cast("date"))
         .select(canonical_name(KEY).alias("_k"), "fire_prob", "severity_pred")
     )
@@ -198,7 +211,7 @@ def zone_risk_layer(spark: SparkSession, data_dir: str, day=DEFAULT_AS_OF) -> Da
 
 def zone_trend(spark: SparkSession, data_dir: str, district: str = "Aranmoor") -> DataFrame:
     """Long-form series of one district's fire probability and probability of High."""
-    preds = prediction_table(spark, data_dir).where(canonical_name(KEY) == canonical_name(F.lit(district)))
+    preds = predictions(spark, data_dir).where(canonical_name(KEY) == canonical_name(F.lit(district)))
     return preds.select(ORDER, "fire_prob", "prob_high").unpivot(
         ORDER, ["fire_prob", "prob_high"], "measure", "value"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.columns import relative_humidity
 from emberwatch.operators.cleaning import filter_bbox
-from emberwatch.operators.spatial import checked_broadcast, match_points_to_boxes, match_points_to_zones
+from emberwatch.operators.spatial import match_points_to_boxes, match_points_to_zones
 from emberwatch.plans.common import PERIOD_END, PERIOD_START, to_date
 from emberwatch.sources.tables import Tables
 
@@ -47,7 +47,7 @@ def pixel_zones(pixels: DataFrame, zones: DataFrame, predicate: str = "covers")
 
 def zone_weather(daily: DataFrame, zones: DataFrame) -> DataFrame:
     """Unweighted mean of daily pixel weather over the pixels of each district."""
-    mapping = checked_broadcast(pixel_zones(daily, zones))
+    mapping = pixel_zones(daily, zones)
     return (
         daily.join(mapping, PIXEL)
         .groupBy("district", "date")
@@ -77,7 +77,7 @@ def zone_climate_by_box(hourly: DataFrame, zones: DataFrame) -> DataFrame:
         *[F.count(c).alias(f"n_{c}") for c in RAW],
     )
     boxes = zones.select("district", "xmin", "ymin", "xmax", "ymax")
-    mapping = checked_broadcast(match_points_to_boxes(hourly.select(*PIXEL).distinct(), boxes).select(*PIXEL, "district"))
+    mapping = match_points_to_boxes(hourly.select(*PIXEL).distinct(), boxes).select(*PIXEL, "district")
     agg = sums.join(mapping, PIXEL).groupBy("district", "date").agg(
         *[F.sum(f"s_{c}").alias(f"s_{c}") for c in RAW], *[F.sum(f"n_{c}").alias(f"n_{c}") for c in RAW]
     )

@@ -16,6 +16,7 @@ from emberwatch.operators.cleaning import filter_bbox
 from emberwatch.operators.spatial import match_points_to_zones
 from emberwatch.operators.timeseries import fill_forward_back, interpolate_daily, rolling, surge_label
 from emberwatch.plans.common import PERIOD_END, PERIOD_START, every_day, to_date
+from emberwatch.session import store_path
 from emberwatch.sources.tables import Tables
 
 DETECTION_COLUMNS = [
@@ -41,8 +42,10 @@ def clean_detections(detections: DataFrame) -> DataFrame:
 
 
 def land_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw fire detections as a clean point table inside the study region."""
-    return clean_detections(Tables(spark, data_dir).detections)
+    """Land raw fire detections inside the study region in a table by month, and return it."""
+    path = store_path(spark, data_dir, "detections")
+    write_detections(clean_detections(Tables(spark, data_dir).detections), path)
+    return spark.read.parquet(path).select(*DETECTION_COLUMNS)
 
 
 def write_detections(points: DataFrame, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -42,18 +43,13 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
+    """The shared folder named in ``spark.checkpoint.dir``, or else the warehouse folder.
 
     Jobs that cut lineage or keep streaming state write below this folder, so
     that the work survives the loss of an executor. The setting must point at
     storage every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder)"
-        )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -89,5 +85,14 @@ def state_root(spark: SparkSession, name: str) -> str:
     It lies below ``spark.checkpoint.dir``, or below the warehouse folder
     where that is not set; executors must reach either.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return "/".join([root.rstrip("/"), name, uuid.uuid4().hex])
+    return "/".join([checkpoint_root(spark), name, uuid.uuid4().hex])
+
+
+def store_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where jobs keep tables and models made from the tables in ``data_dir``.
+
+    The place is the same in every session with the same storage, and another
+    one for another data folder.
+    """
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([checkpoint_root(spark), "store", folder, *parts])

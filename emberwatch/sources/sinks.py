@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwatch.session import checkpoint_path
@@ -73,6 +75,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def in_partitions_of(updates: DataFrame, partition_by: Sequence[str]) -> Column:
+    """Condition on the partition columns, as literals, so that only the partitions of ``updates`` are read."""
+    touched = updates.select(*partition_by).distinct().collect()
+    same = [reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_by)) for row in touched]
+    return reduce(or_, same, F.lit(False))
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -82,16 +91,15 @@ def upsert(
 ) -> None:
     """Whole-row replace by key: the last write wins and its NULLs overwrite values.
 
-    ``order`` ranks update rows that share a key (later wins); existing rows
-    always lose to updates. Only partitions holding updated keys are rewritten.
+    ``order`` ranks update rows that share a key (later wins); without it the
+    row of the greatest values stays. Existing rows always lose to updates.
+    Only partitions holding updated keys are read and rewritten.
     """
     spark = updates.sparkSession
-    ranked = latest_per_key(updates, keys, order) if order else updates
-    ranked = ranked.withColumn("_prio", F.lit(1))
+    ranked = latest_per_key(updates, keys, order or updates.columns).withColumn("_prio", F.lit(1))
     if path_exists(spark, path):
         current = spark.read.parquet(path)
-        touched = ranked.select(*partition_by).distinct()
-        kept = current.join(touched, list(partition_by), "left_semi").withColumn("_prio", F.lit(0))
+        kept = current.where(in_partitions_of(updates, partition_by)).withColumn("_prio", F.lit(0))
         merged = latest_per_key(kept.unionByName(ranked, allowMissingColumns=True), keys, ["_prio"])
     else:
         merged = ranked
@@ -124,9 +132,7 @@ def merge_keyed(
     spark = updates.sparkSession
     merged = updates
     if path_exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = updates.select(*partition_by).distinct()
-        merged = current.join(touched, list(partition_by), "left_semi").unionByName(updates)
+        merged = spark.read.parquet(path).where(in_partitions_of(updates, partition_by)).unionByName(updates)
     merged = latest_per_key(merged, keys, order)
     stage = os.path.join(stage_root, uuid.uuid4().hex)
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)

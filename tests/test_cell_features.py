@@ -1,63 +1,51 @@
-"""Cell temporal features against a per-cell pandas computation over the cell panel."""
+"""Cell temporal features on a small panel with results worked out by hand, and the stored cell tables."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import datetime as dt
 
-from emberwatch.plans import cells
-from emberwatch.plans import zone_panel as zp
+import pytest
 
+from emberwatch.plans import cells, raster
 
-def _brute_force(panel: pd.DataFrame, zones_of: pd.DataFrame, flags: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    flag_of = {(r.district, r.date): r.fire_flag for r in flags.itertuples()}
-    for gid, g in panel.merge(zones_of, on="grid_id").groupby("grid_id"):
-        g = g.sort_values("date").reset_index(drop=True)
-        f = pd.DataFrame({"grid_id": gid, "date": g["date"]})
-        for c in ["ndvi", "temperature", "rainfall", "wind", "dryness_index", "firs_hotspots"]:
-            f[c] = g[c].astype(float)
-        f["rain_3d_sum"] = g["rainfall"].rolling(3, min_periods=1).sum()
-        f["rain_7d_sum"] = g["rainfall"].rolling(7, min_periods=1).sum()
-        f["temp_7d_mean"] = g["temperature"].rolling(7, min_periods=1).mean()
-        f["dry_7d_mean"] = g["dryness_index"].astype(float).rolling(7, min_periods=1).mean()
-        f["ndvi_7d_mean"] = g["ndvi"].rolling(7, min_periods=1).mean()
-        f["hotspots_lag1"] = g["firs_hotspots"].astype(float).shift(1)
-        f["dry_lag1"] = g["dryness_index"].astype(float).shift(1)
-        f["temp_lag1"] = g["temperature"].shift(1)
-        f["temp_anom"] = f["temperature"] - f["temp_7d_mean"]
-        f["dry_anom"] = f["dryness_index"] - f["dry_7d_mean"]
-        district = g["district"].iloc[0]
-        for n in (7, 30):
-            f[f"dist_fire_{n}d"] = [
-                float(sum(flag_of.get((district, d - pd.Timedelta(days=k)), 0) for k in range(1, n + 1)))
-                for d in g["date"]
-            ]
-        out.append(f)
-    return pd.concat(out).fillna(0.0)
+
+def test_features_of_a_small_panel(spark):
+    start = dt.date(2024, 3, 1)
+    # day, rain, temperature, dryness, vegetation, hotspots; one district with one cell
+    days = [(0, 8.0, 30.0, 4.0, 0.5, 2), (1, None, 32.0, 6.0, None, 0), (2, 1.0, 34.0, None, 0.7, 5), (3, 3.0, 36.0, 8.0, 0.6, 1)]
+    schema = (
+        "grid_id string, district string, date date, rainfall double, temperature double, dryness_index double, "
+        "ndvi double, firs_hotspots bigint, wind double"
+    )
+    panel = spark.createDataFrame([("c", "d", start + dt.timedelta(n), *values, 1.0) for n, *values in days], schema)
+    flags = spark.createDataFrame([("d", start + dt.timedelta(n), flag) for n, flag in ((0, 1), (1, 0), (2, 1), (3, 1))], "district string, date date, fire_flag int")
+    last = cells.temporal_features(panel, flags).orderBy("date").collect()[-1]
+    expected = {
+        "rain_3d_sum": 4.0,  # the missing day adds nothing
+        "rain_7d_sum": 12.0,
+        "temp_7d_mean": 33.0,
+        "temp_anom": 3.0,
+        "dry_7d_mean": 6.0,
+        "dry_anom": 2.0,
+        "ndvi_7d_mean": 0.6,
+        "hotspots_lag1": 5.0,
+        "dry_lag1": 0.0,  # missing the day before
+        "temp_lag1": 34.0,
+        "dist_fire_7d": 2.0,  # days before this one
+        "dist_fire_30d": 2.0,
+    }
+    assert {name: last[name] for name in expected} == pytest.approx(expected)
 
 
-def test_cell_features_equal_per_cell_windows(spark, sf_small):
-    got = cells.cell_temporal_features(spark, sf_small).toPandas()
-    panel = cells.cell_panel_fanout(spark, sf_small).toPandas()
-    zones_of = cells.assign_cells_to_zones(spark, sf_small).select("grid_id", "district").toPandas()
-    flags = zp.daily_zone_fire_counts(spark, sf_small).toPandas()
-    for df in (got, panel, flags):
-        df["date"] = pd.to_datetime(df["date"])
-    want = _brute_force(panel, zones_of, flags)
-    assert len(got) == len(want) == len(panel)
-    cols = cells.PRESETS["v3"]
-    merged = got.merge(want, on=["grid_id", "date"], suffixes=("", "_want"))
-    assert len(merged) == len(got)
-    for c in cols:
-        assert np.allclose(merged[c].to_numpy(float), merged[f"{c}_want"].to_numpy(float), rtol=1e-9, atol=1e-9), c
-    labels = got.merge(panel, on=["grid_id", "date"], suffixes=("", "_p"))
-    assert (labels["fire_Dplus2"] == labels["fire_Dplus2_p"]).all()
-    assert (labels["severity_Dplus2"] == labels["severity_Dplus2_p"]).all()
+def test_terrain_comes_from_the_cells(spark, sf_small):
+    found = cells.cell_temporal_features(spark, sf_small, "v4").select("grid_id", "elevation", "slope").distinct()
+    means = {r.grid_id: (r.elevation or 0.0, r.slope or 0.0) for r in raster.sample_buffers(spark, sf_small).collect()}
+    assert {r.grid_id: (r.elevation, r.slope) for r in found.collect()}.items() <= means.items()
+    with pytest.raises(ValueError, match="dist_fire_7d"):
+        cells.temporal_features(cells.cell_panel(spark, sf_small), None, "v3")
 
 
 def test_cell_tables_replace_rows_by_key(spark, scratch_dir):
-    import datetime as dt
     import os
 
     schema = (

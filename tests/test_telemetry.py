@@ -137,7 +137,7 @@ def test_satellite_upsert_stream_equals_batch(spark, scratch_dir, replay):
 
     def run(ck):
         q = streams.start_observation_stream(
-            streams.read_stream(spark, src, "messages"), "satellite", table, os.path.join(scratch_dir, ck), stage
+            streams.read_stream(spark, src, "messages"), "satellite", table, os.path.join(scratch_dir, ck), stage, os.path.join(scratch_dir, "quarantine")
         )
         q.awaitTermination()
 
