@@ -209,7 +209,7 @@ def _scorer(frequent: Broadcast, trie: Broadcast):
         known, counts = frequent.value
         logs = np.r_[np.log10(counts + 0.5), 0.0]
         parts = []
-        for part in slices(texts):
+        for part in slices(texts, 4 << 20):
             words = _lower_words(part)
             sizes = words.value_lengths().to_numpy()
             coded = words.flatten().dictionary_encode()
