@@ -36,8 +36,8 @@ def text_lines(html: Column) -> Column:
     Comments, scripts and styles go; one that never closes runs to the end of
     the page, as in a browser.
     """
-    text = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?s)<!--.*?(?:-->|\z)", "")
-    text = F.regexp_replace(text, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)", "")
+    unseen = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+    text = F.regexp_replace(F.coalesce(html, F.lit("")), unseen, "")
     text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"</?[A-Za-z][^>]*>|<![^>]*>", "")
     for name, sign in ENTITIES.items():
