@@ -293,46 +293,68 @@ def fishnet_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- per-cell daily features -------------------------------------------------------------
 
 
-def cell_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_pixels(cells: DataFrame, pixels: DataFrame, width: float = 0.05) -> DataFrame:
+    """The pixel nearest to each cell centre in degrees, on ties the southernmost, then westernmost.
+
+    Cells look for pixels in their own and the eight adjoining buckets. A
+    pixel no farther than the bucket width is surely the nearest; cells
+    without one try again with buckets twice as wide, until all have theirs.
+    Without pixels the result is empty.
+    """
+    pixels = materialize(pixels)
+    left = materialize(cells.select("cell_id", "lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL"))
+    found = left.select("cell_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")).limit(0)
+    if pixels.isEmpty():
+        return found
+    while not left.isEmpty():
+        around = F.sequence(F.lit(-1), F.lit(1))
+        spread = pixels.withColumn("_i", F.explode(around)).withColumn("_j", F.explode(around)).select(
+            "latitude",
+            "longitude",
+            (F.floor(F.col("latitude") / width) + F.col("_i")).alias("_y"),
+            (F.floor(F.col("longitude") / width) + F.col("_j")).alias("_x"),
+        )
+        placed = left.withColumns({"_y": F.floor(F.col("lat") / width), "_x": F.floor(F.col("lon") / width)})
+        distance = F.hypot(F.col("lat") - F.col("latitude"), F.col("lon") - F.col("longitude"))
+        nearest = placed.join(spread, ["_y", "_x"]).groupBy("cell_id").agg(
+            F.min(F.struct(distance.alias("d"), "latitude", "longitude")).alias("p")
+        )
+        settled = materialize(nearest.where(F.col("p.d") <= width).select("cell_id", "p.latitude", "p.longitude"))
+        found = found.unionByName(settled)
+        left = materialize(left.join(settled, "cell_id", "left_anti"))
+        width *= 2
+    return found
+
+
+def cell_days(cells: DataFrame, scenes: DataFrame, hourly: DataFrame, detections: DataFrame, size: float = 1000.0) -> DataFrame:
     """Per fishnet cell and day: interpolated NDVI inner-joined to weather, with a 0/1 fire flag.
 
-    NDVI: mean pixel NDVI of the scene pixels inside the cell's square and
-    region per scene date, linearly interpolated between scene dates. Weather:
-    the daily weather of the reanalysis pixel nearest the cell centre (pixels
-    0.05 degree apart). Fire flag: 1 where a detection falls in the square that
-    day.
+    NDVI: mean pixel NDVI of the scene pixels inside the cell's square per
+    scene date, linearly interpolated between scene dates; a cell without
+    scene pixels gives no rows. Weather: the daily weather of the reanalysis
+    pixel nearest the cell centre. Fire flag: 1 where a detection falls in the
+    square that day.
     """
-    t = Tables(spark, data_dir)
-    cells = materialize(fishnet(forest_regions(t.terrain)))
-    size = 1000.0
-    scenes = rp.scene_ndvi(t.scenes).withColumn("date", F.to_date("scene_ts"))
+    dated = rp.scene_ndvi(scenes).withColumn("date", F.to_date("scene_ts"))
     e, n = utm_columns("x", "y")
-    px = t.scenes.select("row", "col", "x", "y").distinct().select(
+    px = scenes.select("row", "col", "x", "y").distinct().select(
         "row", "col", F.floor(e / size).alias("sx"), F.floor(n / size).alias("sy")
     )
     cell_sq = cells.select("cell_id", "sx", "sy")
     px_cell = px.join(cell_sq, ["sx", "sy"]).select("row", "col", "cell_id")
     ndvi = (
-        scenes.join(px_cell, ["row", "col"]).groupBy("cell_id", "date").agg(F.avg("ndvi").alias("ndvi"))
+        dated.join(px_cell, ["row", "col"]).groupBy("cell_id", "date").agg(F.avg("ndvi").alias("ndvi"))
         .where(F.col("ndvi").isNotNull())
     )
     ndvi_daily = interpolate_daily(ndvi, "cell_id", "date", "ndvi")
-    daily = wx.daily_pixels(t.weather_hourly)
-    near = cells.select(
-        "cell_id",
-        (F.rint(F.col("lat") / 0.05) * 0.05).alias("_plat"),
-        (F.rint(F.col("lon") / 0.05) * 0.05).alias("_plon"),
-    )
-    pixels = daily.select("latitude", "longitude").distinct().select(
-        "latitude", "longitude", (F.rint(F.col("latitude") / 0.05) * 0.05).alias("_plat"), (F.rint(F.col("longitude") / 0.05) * 0.05).alias("_plon")
-    )
-    cell_px = near.join(pixels, ["_plat", "_plon"]).select("cell_id", "latitude", "longitude")
+    daily = wx.daily_pixels(hourly)
+    cell_px = nearest_pixels(cells, daily.select("latitude", "longitude").distinct())
     weather = daily.join(cell_px, ["latitude", "longitude"]).select(
         "cell_id", "date", "temperature", "humidity", "wind_speed", "rainfall"
     )
     de, dn = utm_columns("longitude", "latitude")
     fires = (
-        t.detections.select(F.col("acq_date").alias("date"), F.floor(de / size).alias("sx"), F.floor(dn / size).alias("sy"))
+        detections.select(F.col("acq_date").alias("date"), F.floor(de / size).alias("sx"), F.floor(dn / size).alias("sy"))
         .join(cell_sq, ["sx", "sy"])
         .groupBy("cell_id", "date")
         .agg(F.lit(1).alias("fire_flag"))
@@ -342,3 +364,10 @@ def cell_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(fires, ["cell_id", "date"], "left")
         .withColumn("fire_flag", F.coalesce("fire_flag", F.lit(0)))
     )
+
+
+def cell_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily vegetation index, weather and fire flag of the fishnet forest cells."""
+    t = Tables(spark, data_dir)
+    cells = materialize(fishnet(forest_regions(t.terrain)))
+    return cell_days(cells, t.scenes, t.weather_hourly, t.detections)

@@ -52,7 +52,7 @@ def write_detections(points: DataFrame, path: str) -> None:
     """Write landed detections partitioned by month, replacing the months written."""
     (
         points.withColumn("month", F.date_format("date", "yyyy-MM"))
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -54,6 +54,12 @@ def append_history(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     w.parquet(path)
 
 
+def publish(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the table as written."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+_TAG = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
 
 SCHEMAS: dict[str, T.StructType] = {
     "zones": T.StructType(
@@ -127,6 +128,27 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("body", T.StringType()),
         ]
     ),
+    "map_elements": T.StructType(
+        [
+            T.StructField("type", T.StringType()),
+            T.StructField("id", T.LongType()),
+            T.StructField("lat", T.DoubleType()),
+            T.StructField("lon", T.DoubleType()),
+            T.StructField("nodes", T.ArrayType(T.LongType())),
+            T.StructField("tags", T.ArrayType(_TAG)),
+        ]
+    ),
+    "boundary_files": T.StructType([T.StructField("file_name", T.StringType()), T.StructField("body", T.StringType())]),
+    "ndvi_exports": T.StructType([T.StructField("file_name", T.StringType()), T.StructField("body", T.StringType())]),
+    "weather_cubes": T.StructType(
+        [
+            T.StructField("cube", T.StringType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("valid_time", T.ArrayType(T.TimestampType())),
+            *[T.StructField(axis, T.ArrayType(T.DoubleType())) for axis in ("latitude", "longitude")],
+            *[T.StructField(name, T.ArrayType(T.FloatType())) for name in ("t2m", "d2m", "tp", "u10", "v10")],
+        ]
+    ),
 }
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import deque
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from emberwatch.functions.geometry import utm_columns
 from emberwatch.plans import forest, raster
 from emberwatch.sources.tables import Tables
 
@@ -110,3 +113,34 @@ def test_warp_takes_the_nearest_source_pixel(spark, sf_small):
         elev = terrain["elevation"].to_numpy()[best]
         assert any((np.isnan(e) and (t.elevation is None or np.isnan(t.elevation))) or e == t.elevation for e in elev)
         assert t.forest in set(terrain["forest"].to_numpy()[best])
+
+
+def test_nearest_pixel_matches_brute_force(spark):
+    """Dense and far-off pixels, so that the search has to widen."""
+    rng = np.random.default_rng(4)
+    centres = np.r_[rng.uniform(8, 9, (60, 2)), rng.uniform(20, 30, (5, 2))]
+    spots = np.r_[rng.uniform(8, 8.4, (40, 2)), [[12.0, 12.0]]]
+    cells = spark.createDataFrame([(i, float(y), float(x)) for i, (y, x) in enumerate(centres)], "cell_id bigint, lat double, lon double")
+    pixels = spark.createDataFrame([(float(y), float(x)) for y, x in spots], "latitude double, longitude double")
+    got = {r.cell_id: (r.latitude, r.longitude) for r in forest.nearest_pixels(cells, pixels).collect()}
+    nearest = np.linalg.norm(centres[:, None] - spots[None], axis=2).argmin(axis=1)
+    assert got == {i: tuple(spots[k]) for i, k in enumerate(nearest)}
+    assert forest.nearest_pixels(cells, pixels.limit(0)).count() == 0
+
+
+def test_cell_days_join_vegetation_weather_and_fires(spark):
+    """One cell with two scenes five days apart, the only weather pixel 0.4 degrees off, one fire."""
+    day = lambda d, h=0: dt.datetime(2024, 3, d, h)
+    site = spark.createDataFrame([(76.0, 10.0)], "x double, y double")
+    e, n = utm_columns("x", "y")
+    cells = site.select(
+        F.lit(0).cast("bigint").alias("cell_id"), F.floor(e / 1000).alias("sx"), F.floor(n / 1000).alias("sy"), F.col("y").alias("lat"), F.col("x").alias("lon")
+    )
+    scenes = spark.createDataFrame([(day(1, 5), 1, 1, 76.0, 10.0, 2000, 2000), (day(6, 5), 1, 1, 76.0, 10.0, 1000, 3000)],
+                                   "scene_ts timestamp, row int, col int, x double, y double, b4 int, b8 int")
+    hourly = spark.createDataFrame([(day(d, h), 10.4, 76.0, 300.15, 290.15, 0.001, 3.0, 4.0) for d in range(2, 9) for h in (0, 12)],
+                                   "valid_time timestamp, latitude double, longitude double, t2m double, d2m double, tp double, u10 double, v10 double")
+    fires = spark.createDataFrame([(10.0, 76.0, day(4).date())], "latitude double, longitude double, acq_date date")
+    got = sorted(forest.cell_days(cells, scenes, hourly, fires).collect(), key=lambda r: r.date)
+    assert [(r.date.day, round(r.ndvi, 9), r.fire_flag) for r in got] == [(2, 0.1, 0), (3, 0.2, 0), (4, 0.3, 1), (5, 0.4, 0), (6, 0.5, 0)]
+    assert all((round(r.temperature, 6), round(r.wind_speed, 6), round(r.rainfall, 6)) == (27.0, 5.0, 2.0) for r in got)
