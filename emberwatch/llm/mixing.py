@@ -25,8 +25,13 @@ KEY_RANGES = 12  # bits of the key that number its range
 
 
 def count_words(text: Column) -> Column:
-    """Words parted by ASCII white space; a null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    """Words parted by ASCII white space; a null text has none.
+
+    Each word becomes one letter, and their number is the length; a list of
+    all words would take many times the memory of the text.
+    """
+    letters = F.regexp_replace(text, r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "w")
+    return F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.length(letters)).otherwise(0).cast("bigint")
 
 
 def source_targets(
