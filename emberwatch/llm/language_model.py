@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from emberwatch.llm.storage import stored
 from emberwatch.llm.text import slices, split_words
 
-CONTEXT = 5
+CONTEXT = 6
 END = "\n"
 MAX_NODES = 1 << 20  # trie nodes per depth in the tasks: a node needs this share of the text
 MAX_WORDS = 1 << 18  # words whose counts all tasks hold: a word needs this share of the tokens

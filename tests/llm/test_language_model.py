@@ -23,7 +23,7 @@ def model(spark):
 
 def test_next_bytes_have_probabilities_that_add_up_to_one(model):
     trie = model[0].trie.value
-    for context in (b"\n\n\n\n\n", b" rive", b"xxxxx", b"zzzzz", b"\n\nthe"):
+    for context in (b"\n\n\n\n\n\n", b"e rive", b"xxxxxx", b"zzzzzz", b"\n\n\nthe"):
         runs = int.from_bytes(context) * 256 + np.arange(256)
         assert (10.0 ** trie.compute(runs)).sum() == pytest.approx(1, abs=1e-6)
         assert trie.log10(runs) == pytest.approx(trie.compute(runs))
@@ -60,3 +60,10 @@ def test_nothing_learnt_gives_uniform_bytes(spark):
     empty = train(spark.createDataFrame([], "text string"))
     row = score_texts(spark.createDataFrame([(1, "ab")], "doc_id int, text string"), empty).first()
     assert row.n_known == 0 and row.score == pytest.approx(-3 * math.log10(256))
+
+
+def test_the_sixth_byte_back_counts(spark):
+    trained = train(spark.createDataFrame([("a12345x b12345y",)], "text string"))
+    docs = spark.createDataFrame([("a12345x",), ("a12345y",)], "text string")
+    scores = {row.text: row.score for row in score_texts(docs, trained, keep=("text",)).collect()}
+    assert scores["a12345x"] > scores["a12345y"] + 0.1
