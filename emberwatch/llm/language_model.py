@@ -7,9 +7,11 @@ shorter one, where the bytes seen after the longer context no longer count
 (symbol exclusion). Words are lower-cased and parted by one blank; a text
 begins after line ends and closes with one.
 
-The counts come from every training text. Tasks get the part of the trie that
-makes up a stated share of the text at least, which bounds its size whatever
-the corpus; rarer continuations count towards the escape.
+The counts come from every training text, and all of them count. A run is a
+byte with the CONTEXT bytes before it. Tasks hold the probabilities of frequent
+runs, which bounds their memory whatever the corpus. Rarer runs are joined to
+theirs, and runs that no training text has are worked out beside the part of
+the trie that they need.
 """
 
 from __future__ import annotations
@@ -22,15 +24,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberwatch.llm.storage import stored
 from emberwatch.llm.text import slices, split_words
 
 CONTEXT = 6
 END = "\n"
-MAX_NODES = 1 << 20  # trie nodes per depth in the tasks: a node needs this share of the text
+SHORT = 3  # contexts below this length are few in any corpus, and all tasks that need the trie hold them
+MAX_RUNS = 1 << 23  # runs whose probabilities all tasks hold: a run needs this share of the text
+RUNS_AT_ONCE = 1 << 16  # training runs in each part of the trie, about
 MAX_WORDS = 1 << 18  # words whose counts all tasks hold: a word needs this share of the tokens
 COUNTED_AT_ONCE = 1 << 22  # bytes
 SCORED_AT_ONCE = 1 << 20
@@ -70,40 +75,40 @@ def find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, values[at] == wanted
 
 
+def nodes(runs: np.ndarray, counts: np.ndarray, lengths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each context length: the distinct ends of the runs, sorted, and how often they occur."""
+    found = []
+    for length in lengths:
+        ends, where = np.unique(runs & (1 << 8 * (length + 1)) - 1, return_inverse=True)
+        found.append((ends, np.bincount(where, counts, len(ends)).astype(np.int64)))
+    return found
+
+
 class Depth(NamedTuple):
     """The trie at one context length. All but the first two arrays hold a value per context."""
 
     runs: np.ndarray  # context and next byte as one number, sorted
     counts: np.ndarray
     contexts: np.ndarray
-    total: np.ndarray  # occurrences of its stored next bytes
-    kinds: np.ndarray  # stored next bytes
-    rest: np.ndarray  # occurrences of other next bytes
+    total: np.ndarray  # occurrences of its next bytes
+    kinds: np.ndarray  # distinct next bytes
     shorter: np.ndarray  # occurrences of its next bytes after the next shorter context
 
 
 class ByteModel:
-    """A PPM trie given as arrays: context length, context and next byte as one number, count."""
+    """A PPM trie given by its nodes for each context length from 0 on."""
 
-    def __init__(self, order: np.ndarray, run: np.ndarray, count: np.ndarray, total: int):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
         self.depths: list[Depth] = []
-        for length in range(CONTEXT + 1):
-            runs, counts = run[order == length], count[order == length]
-            by_run = np.argsort(runs)
-            runs, counts = runs[by_run], counts[by_run]
+        for length, (runs, counts) in enumerate(levels):
             if not len(runs):
                 break
             contexts, first = np.unique(runs >> 8, return_index=True)
-            of_total = np.add.reduceat(counts, first)
-            seen, shorter = np.array([total]), np.zeros(len(runs), np.int64)
+            shorter = np.zeros(len(runs), np.int64)
             if length:
                 above = self.depths[-1]
-                at, there = find(above.runs, contexts)
-                seen = np.where(there, above.counts[at], 0)
                 shorter = above.counts[find(above.runs, runs & (1 << 8 * length) - 1)[0]]
-            self.depths.append(
-                Depth(runs, counts, contexts, of_total, np.diff(np.r_[first, len(runs)]), np.maximum(seen - of_total, 0), np.add.reduceat(shorter, first))
-            )
+            self.depths.append(Depth(runs, counts, contexts, np.add.reduceat(counts, first), np.diff(np.r_[first, len(runs)]), np.add.reduceat(shorter, first)))
 
     def compute(self, runs: np.ndarray) -> np.ndarray:
         """log10 of the probability of the last byte of each run after the ones before it."""
@@ -114,7 +119,7 @@ class ByteModel:
             depth = self.depths[length]
             context, there = find(depth.contexts, runs >> 8 & (1 << 8 * length) - 1)
             run, seen = find(depth.runs, runs & (1 << 8 * (length + 1)) - 1)
-            escape = depth.kinds[context] - known + depth.rest[context]
+            escape = depth.kinds[context] - known
             everything = depth.total[context] - gone + escape
             here = left & there
             known, gone = np.where(here, depth.kinds[context], known), np.where(here, depth.shorter[context], gone)
@@ -124,40 +129,68 @@ class ByteModel:
         result[left] -= np.log10(np.maximum(256 - known[left], 1))
         return result
 
-    @cached_property
-    def _cache(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.full(1 << CACHE_BITS, -1, np.int64), np.zeros(1 << CACHE_BITS)
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        """Like ``compute``, remembering the results of frequent runs."""
-        keys, values = self._cache
-        slot = lambda of: (of.view(np.uint64) * _SPREAD >> np.uint64(64 - CACHE_BITS)).view(np.int64)
-        at = slot(runs)
-        result, unknown = values[at], keys[at] != runs
-        if unknown.any():
-            new, where = np.unique(runs[unknown], return_inverse=True)
-            computed = self.compute(new)
-            result[unknown] = computed[where]
-            keys[slot(new)], values[slot(new)] = new, computed
-        return result
 
-    def score(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 of the probability of every text of a byte stream."""
+class FrequentRuns:
+    """log10 of the probabilities of frequent runs."""
+
+    def __init__(self, runs: np.ndarray, logs: np.ndarray):
+        by_run = np.argsort(runs)
+        self.runs, self.logs = runs[by_run], logs[by_run]
+
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray]:
+        """One run for each hash value, which spares most searches."""
+        keys, values = np.full(1 << CACHE_BITS, -1, np.int64), np.zeros(1 << CACHE_BITS)
+        at = self._slot(self.runs)
+        keys[at], values[at] = self.runs, self.logs
+        return keys, values
+
+    @staticmethod
+    def _slot(runs: np.ndarray) -> np.ndarray:
+        return (runs.view(np.uint64) * _SPREAD >> np.uint64(64 - CACHE_BITS)).view(np.int64)
+
+    def log10(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each run, zero for those not held, and which are held."""
+        keys, values = self._table
+        at = self._slot(runs)
+        held = keys[at] == runs
+        result = np.where(held, values[at], 0.0)
+        others = np.flatnonzero(~held)
+        if len(others) and len(self.runs):
+            wanted, where = np.unique(runs[others], return_inverse=True)
+            place, there = find(self.runs, wanted)
+            result[others], held[others] = np.where(there, self.logs[place], 0.0)[where], there[where]
+        return result, held
+
+    def score(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """For every text of a byte stream the sum over the runs held, and its other runs."""
         result, own = np.zeros(len(starts)), inside(data, starts)
+        rows, others = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for begin in range(CONTEXT, len(data), SCORED_AT_ONCE):
             end = min(begin + SCORED_AT_ONCE, len(data))
-            values = self.log10(sequences(data[begin - CONTEXT : end])) * own[begin:end]
+            runs = sequences(data[begin - CONTEXT : end])
+            values, held = self.log10(runs)
             first, last = np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, end)
-            result[first:last] += np.add.reduceat(values, np.r_[begin, starts[first + 1 : last]] - begin)
-        return result
+            result[first:last] += np.add.reduceat(values * own[begin:end], np.r_[begin, starts[first + 1 : last]] - begin)
+            missing = np.flatnonzero(~held & own[begin:end])
+            rows.append(np.searchsorted(starts, missing + begin, "right") - 1)
+            others.append(runs[missing])
+        ends = np.cumsum(np.bincount(np.concatenate(rows), minlength=len(starts)))
+        return result, pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), np.concatenate(others))
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``words`` has the count of every training word that is not in ``frequent``."""
+    """A trained model. ``words`` has the count of every training word that is not in ``frequent``.
+
+    ``runs`` has the count of every training run and log10 of its probability.
+    """
 
     words: DataFrame
     frequent: Broadcast  # (words, counts)
-    trie: Broadcast  # ByteModel
+    runs: DataFrame
+    frequent_runs: Broadcast  # FrequentRuns
+    short: Broadcast  # nodes of the contexts shorter than SHORT
+    n_runs: int
     n_tokens: int
     n_kinds: int
     n_texts: int
@@ -189,46 +222,76 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     counted = stored(counted, "language-counts")
     words, runs = counted.where("word is not null").select("word", "n"), counted.where("run is not null").select("run", "n")
     n_tokens, n_kinds, n_texts = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))).first()
-    n_bytes = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n_bytes, n_runs = runs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     is_frequent = F.col("n") * MAX_WORDS >= n_tokens
     frequent = words.where(is_frequent).where(F.col("word") != END).toArrow()
-    orders = F.inline(F.array(*[F.struct(F.lit(k).alias("length"), F.col("run").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("node")) for k in range(CONTEXT + 1)]))
-    nodes = runs.select("n", orders).groupBy("length", "node").agg(F.sum("n").alias("n")).where(F.col("n") * MAX_NODES >= n_bytes).toArrow()
-    trie = ByteModel(*(nodes.column(name).to_numpy() for name in ("length", "node", "n")), n_bytes)
+    # A run that was seen needs no shorter context: its count against those of its context's next bytes and one escape for each.
+    context = Window.partitionBy(F.shiftright("run", 8))
+    log = F.log10("n") - F.log10(F.sum("n").over(context) + F.count("*").over(context))
+    runs = stored(runs.select("run", "n", log.alias("log")), "language-runs")
+    held_runs = runs.where(F.col("n") * MAX_RUNS >= n_bytes).select("run", "log").toArrow()
+    ends = runs.groupBy(F.col("run").bitwiseAND((1 << 8 * SHORT) - 1).alias("end")).agg(F.sum("n").alias("n")).toArrow()
     share = spark.sparkContext.broadcast
     held = (frequent.column("word").combine_chunks(), frequent.column("n").to_numpy())
-    return LanguageModel(words.where(~is_frequent), share(held), share(trie), n_tokens, n_kinds, n_texts)
+    frequent_runs = FrequentRuns(held_runs.column("run").to_numpy(), held_runs.column("log").to_numpy())
+    short = nodes(ends.column("end").to_numpy(), ends.column("n").to_numpy(), range(SHORT))
+    return LanguageModel(words.where(~is_frequent), share(held), runs, share(frequent_runs), share(short), n_runs, n_tokens, n_kinds, n_texts)
+
+
+def _score_new_runs(runs: DataFrame, model: LanguageModel) -> DataFrame:
+    """run and log for distinct runs that no training text has.
+
+    All contexts of a run from length SHORT on end in the same bytes, so runs
+    meet the part of the trie that they need by those bytes.
+    """
+    short = model.short
+
+    def score(part: pa.Table) -> pa.Table:
+        run, n = part.column("run").to_numpy(), part.column("n").to_numpy()
+        new, seen = run[n == 0], n > 0
+        logs = [np.empty(0)]
+        if len(new):
+            trie = ByteModel([*short.value, *nodes(run[seen], n[seen], range(SHORT, CONTEXT + 1))])
+            logs += [trie.compute(new[at : at + SCORED_AT_ONCE]) for at in range(0, len(new), SCORED_AT_ONCE)]
+        return pa.table({"run": new, "log": np.concatenate(logs)})
+
+    ending = F.shiftright("run", 8).bitwiseAND((1 << 8 * SHORT) - 1)
+    part = F.pmod(F.xxhash64(ending), F.lit(model.n_runs // RUNS_AT_ONCE + 1)).alias("part")
+    together = model.runs.select("run", "n").unionByName(runs.select("run", F.lit(0).cast("bigint").alias("n")))
+    return together.select(part, "run", "n").groupBy("part").applyInArrow(score, "run bigint, log double")
 
 
-def _scorer(frequent: Broadcast, trie: Broadcast):
-    result = pa.struct({"n_tokens": pa.int64(), "n_frequent": pa.int64(), "frequent_log": pa.float64(), "rare": pa.list_(pa.string()), "score": pa.float64()})
+def _scorer(frequent: Broadcast, frequent_runs: Broadcast, names: list[str]):
+    """Score the texts in the last column of each batch, beside the other columns."""
 
-    @F.arrow_udf("n_tokens bigint, n_frequent bigint, frequent_log double, rare array<string>, score double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         logs = np.r_[np.log10(counts + 0.5), 0.0]
-        parts = []
-        for part in slices(texts, 4 << 20):
-            words = _lower_words(part)
-            sizes = words.value_lengths().to_numpy()
-            coded = words.flatten().dictionary_encode()
-            place = pc.fill_null(pc.index_in(coded.dictionary, known), len(known)).to_numpy()[coded.indices.to_numpy()]
-            rare = place == len(known)
-            ends = np.cumsum(sizes)
-            sums = lambda values: np.diff(np.r_[0, np.cumsum(values)][np.r_[0, ends]])
-            rare_ends = np.r_[0, np.cumsum(sums(rare))].astype(np.int32)
-            columns = [
-                pa.array(sizes + 1, pa.int64()),
-                pa.array(sums(~rare), pa.int64()),
-                pa.array(sums(logs[place]), pa.float64()),
-                pa.ListArray.from_arrays(rare_ends, words.flatten().filter(pa.array(rare))),
-                pa.array(trie.value.score(*byte_stream(words))),
-            ]
-            parts.append(pa.StructArray.from_arrays(columns, fields=list(result)))
-        return pa.concat_arrays(parts) if parts else pa.array([], result)
-
-    return score.asNondeterministic()  # so that it runs once for all its fields
+        for batch in batches:
+            row = 0
+            for part in slices(batch.column(batch.num_columns - 1), 4 << 20):
+                words = _lower_words(part)
+                sizes = words.value_lengths().to_numpy()
+                coded = words.flatten().dictionary_encode()
+                place = pc.fill_null(pc.index_in(coded.dictionary, known), len(known)).to_numpy()[coded.indices.to_numpy()]
+                rare = place == len(known)
+                ends = np.cumsum(sizes)
+                sums = lambda values: np.diff(np.r_[0, np.cumsum(values)][np.r_[0, ends]])
+                rare_ends = np.r_[0, np.cumsum(sums(rare))].astype(np.int32)
+                held, other_runs = frequent_runs.value.score(*byte_stream(words))
+                columns = [
+                    pa.array(sizes + 1, pa.int64()),
+                    pa.array(sums(~rare), pa.int64()),
+                    pa.array(sums(logs[place]), pa.float64()),
+                    pa.ListArray.from_arrays(rare_ends, words.flatten().filter(pa.array(rare))),
+                    pa.array(held),
+                    other_runs,
+                ]
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, len(part)).columns[:-1], *columns], names)
+                row += len(part)
+
+    return score
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -239,10 +302,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text", k
     tokens by their frequency alone, each count raised by a half, with one kind
     set aside for unknown words; score is that of the text by PPM.
 
-    Counts of frequent words are at hand in the tasks. Only the rarer words
-    are shuffled to meet theirs, so no word makes a hot key.
+    Frequent words and runs are at hand in the tasks. Only the rarer ones are
+    shuffled to meet theirs, so none makes a hot key.
     """
-    scored = docs.select(*keep, _scorer(model.frequent, model.trie)(F.col(text_col)).alias("_found")).select(*keep, "_found.*")
+    found = StructType.fromDDL("n_tokens bigint, n_frequent bigint, frequent_log double, rare array<string>, held_log double, runs array<bigint>")
+    schema = StructType([*docs.select(*keep).schema, *found])
+    scored = docs.select(*keep, F.col(text_col).cast("string").alias("_text")).mapInArrow(_scorer(model.frequent, model.frequent_runs, schema.names), schema)
     hashed = F.transform("rare", lambda word: F.xxhash64(word))
     scored = stored(scored.withColumn("rare", hashed).withColumn("_row", F.monotonically_increasing_id()), "language-scores")
     counts = model.words.select(F.xxhash64("word").alias("word"), F.col("n").alias("count"))
@@ -252,12 +317,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text", k
         .groupBy("_row")
         .agg(F.count("count").alias("n_rare"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rare_log"))
     )
+    other_runs = scored.select("_row", F.explode("runs").alias("run"))
+    new_runs = other_runs.select("run").distinct().join(model.runs, "run", "left_anti")
+    run_logs = model.runs.select("run", "log").unionByName(stored(_score_new_runs(new_runs, model), "language-new-runs"))
+    others = other_runs.join(run_logs, "run").groupBy("_row").agg(F.sum("log").alias("other_log"))
     end_log, all_log = float(np.log10(model.n_texts + 0.5)), float(np.log10(model.n_tokens + 0.5 * (model.n_kinds + 1)))
     zero = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return scored.join(rare, "_row", "left").select(
+    return scored.join(rare, "_row", "left").join(others, "_row", "left").select(
         *keep,
         "n_tokens",
         (F.col("n_frequent") + zero("n_rare") + F.lit(int(model.n_texts > 0))).alias("n_known"),
         (F.col("frequent_log") + zero("rare_log") + end_log - F.col("n_tokens") * all_log).alias("base_score"),
-        "score",
+        (F.col("held_log") + zero("other_log")).alias("score"),
     )

@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from emberwatch.llm.language_model import score_texts, train
+from emberwatch.llm import language_model
+from emberwatch.llm.language_model import CONTEXT, ByteModel, nodes, score_texts, train
 
 
 def sentences(n, seed):
@@ -21,12 +22,31 @@ def model(spark):
     return train(spark.createDataFrame([(t,) for t in texts], "text string")), texts
 
 
+def whole_trie(trained):
+    runs = trained.runs.toArrow()
+    return ByteModel(nodes(runs["run"].to_numpy(), runs["n"].to_numpy(), range(CONTEXT + 1)))
+
+
 def test_next_bytes_have_probabilities_that_add_up_to_one(model):
-    trie = model[0].trie.value
-    for context in (b"\n\n\n\n\n\n", b"e rive", b"xxxxxx", b"zzzzzz", b"\n\n\nthe"):
+    trie = whole_trie(model[0])
+    for context in (b"\n\n\n\n\n\n", b"e rive", b"xxxxxx", b"zzzzzz", b"\n\n\nthe", b"zzzthe"):
         runs = int.from_bytes(context) * 256 + np.arange(256)
         assert (10.0 ** trie.compute(runs)).sum() == pytest.approx(1, abs=1e-6)
-        assert trie.log10(runs) == pytest.approx(trie.compute(runs))
+        values, held = model[0].frequent_runs.value.log10(runs)
+        assert values[held] == pytest.approx(trie.compute(runs)[held])
+
+
+@pytest.mark.parametrize("max_runs", [1, 300, 1 << 22])
+def test_rare_contexts_count_however_few_runs_tasks_hold(spark, monkeypatch, max_runs):
+    monkeypatch.setattr(language_model, "MAX_RUNS", max_runs)
+    monkeypatch.setattr(language_model, "RUNS_AT_ONCE", 100)
+    trained = train(spark.createDataFrame([(t,) for t in [*sentences(200, 1), "a seldom seen phrase"]], "text string"))
+    trie = whole_trie(trained)
+    texts = ["a seldom seen phrase", "the river runs past", "qzj the rivers é", "", "seldom " * 50]
+    for row in score_texts(spark.createDataFrame([(t,) for t in texts], "text string"), trained, keep=("text",)).collect():
+        data = b"\n" * CONTEXT + " ".join(row.text.split()).encode() + b"\n"
+        runs = np.array([int.from_bytes(data[i : i + CONTEXT + 1]) for i in range(len(data) - CONTEXT)])
+        assert row.score == pytest.approx(trie.compute(runs).sum())
 
 
 def test_scores_of_odd_rows(spark, model):
