@@ -3,14 +3,15 @@
 A notice is compared in windows of word shingles, the largest power of two
 that fits into it, at every position, and so are the documents. Windows that
 agree in one band of MinHash values name a notice and where it would begin;
-the shingles of the notice found around that place then decide. The number of
-bands follows from the similarity that must be found and the miss rate
-allowed.
+the shingles of the notice found around that place then decide. The number of bands follows from the similarity
+that must be found and the miss rate allowed. Sentences that only name a
+licence are read word by word.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import repeat
@@ -21,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from emberwatch.llm.license_notices import NOTICES
+from emberwatch.llm.license_notices import NAMES, NOTICES
 from emberwatch.llm.text import normalised_words, slices
 
 SHINGLE_WORDS = 5
@@ -104,15 +105,54 @@ def _shingles(words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
     return zip(*(words[offset:] for offset in range(SHINGLE_WORDS)))
 
 
+#: Words before the name of a licence: "released under" or "under the terms of", and the SPDX tag.
+UNDER = {b"under", b"unter", b"sous", b"bajo"}
+GIVEN = set(
+    "licensed licenced relicensed released distributed redistributed available published provided shared covered offered issued "
+    "lizenziert veröffentlicht licenciado licenciada publicado publicada distribuido distribuida distribué distribuée publié publiée".encode().split()
+)
+TERMS = re.compile(rb"(?:the )?(?:same )?(?:terms|conditions)(?: and conditions)? of ")
+BETWEEN = re.compile(
+    rb"(?:(?:the|a|an|and|or|either|both|of|at|your|option|terms|conditions|licen[sc]es?|der|den|dem|einer|und|oder|la|los|una|licencia|y|o|les|une|et|ou) )*"
+)
+NAME_WORDS = 30  # words read after "under"
+
+
+def stated_names(words: list[bytes]) -> Iterator[tuple[str, int, int]]:
+    """Licences that sentences name: licence, first and last word."""
+    for at in [at for at, word in enumerate(words) if word in UNDER or word == b"identifier"]:
+        rest = b" ".join(words[at + 1 : at + 1 + NAME_WORDS])
+        if words[at] == b"identifier":
+            first = at - 2 if at > 1 and words[at - 2 : at] == [b"spdx", b"license"] else None
+        else:
+            first = at - 1 if at and words[at - 1] in GIVEN else at if TERMS.match(rest) else None
+        if first is None:
+            continue
+        if first > 2 and words[first - 1] == b"is" and words[first - 3] == b"this":
+            first -= 3
+        place = 0
+        while True:
+            place = BETWEEN.match(rest, place).end()
+            end, name = max(((match.end(), name) for name, pattern in NAMES.items() if (match := pattern.match(rest, place))), default=(0, ""))
+            if not end:
+                break
+            last = at + 1 + rest.count(b" ", 0, end)
+            yield name, first, last
+            first, place = last + 1, end + 1
+            if place >= len(rest):
+                break
+
+
 def find_notices(texts: list[str | None], index: NoticeIndex) -> list[list[dict]]:
     """Per text its notices in order: license, first and last word, share of the notice's shingles found.
 
-    Where matches of one licence overlap, the fullest stays.
+    Where matches of one licence overlap, the fullest stays. A licence named without its
+    version has the name of its family, such as GPL.
     """
     split = [normalised_words(text) for text in texts]
     words = [word for text in split for word in text]
     ends = np.cumsum([len(text) for text in split])
-    matches: list[list[tuple[float, int, int, str]]] = [[] for _ in texts]
+    matches = [[(4 - last + first, -1.0, first, last, name) for name, first, last in stated_names(text)] for text in split]
     for number, start in index.candidates(shingle_hashes(words)) if index.notices else ():
         name, length, wanted = index.notices[number]
         row = int(np.searchsorted(ends, start + length // 2, "right"))
@@ -121,15 +161,17 @@ def find_notices(texts: list[str | None], index: NoticeIndex) -> list[list[dict]
         begin, slack = int(ends[row]) - len(split[row]), length // 4
         first, last = max(0, start - begin - slack), min(len(split[row]), start - begin + length + slack)
         hits = [at for at, shingle in enumerate(_shingles(split[row][first:last])) if shingle in wanted]
-        share = len({tuple(split[row][first + at : first + at + SHINGLE_WORDS]) for at in hits}) / len(wanted)
-        if share >= CONTAINMENT:
-            matches[row].append((-share, first + hits[0], first + hits[-1] + SHINGLE_WORDS - 1, name))
+        found = len({tuple(split[row][first + at : first + at + SHINGLE_WORDS]) for at in hits})
+        if found < CONTAINMENT * len(wanted):
+            continue
+        first, last = first + hits[0], first + hits[-1] + SHINGLE_WORDS - 1
+        matches[row].append((-found, -found / len(wanted), first, last, name))
     return [_best(found) for found in matches]
 
 
-def _best(found: list[tuple[float, int, int, str]]) -> list[dict]:
+def _best(found: list[tuple[int, float, int, int, str]]) -> list[dict]:
     kept: list[dict] = []
-    for share, first, last, name in sorted(set(found)):
+    for _, share, first, last, name in sorted(set(found)):
         if not any(k["license"] == name and first <= k["last"] and k["first"] <= last for k in kept):
             kept.append({"license": name, "first": first, "last": last, "share": -share})
     return sorted(kept, key=lambda k: (k["first"], k["license"]))

@@ -3,9 +3,11 @@
 import random
 import re
 
+import pytest
+
 from emberwatch.llm import decontamination
 from emberwatch.llm.license_notices import NOTICES
-from emberwatch.llm.licenses import bands_needed, license_notices
+from emberwatch.llm.licenses import NoticeIndex, bands_needed, find_notices, license_notices
 
 
 def plain_words(text):
@@ -62,6 +64,35 @@ def test_notices_are_found_and_placed(spark):
     assert docs.limit(0).select(license_notices()).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("Released under the MIT License.", ["MIT"]),
+        ("This project is licensed under the MIT License", ["MIT"]),
+        ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("Distributed under the terms of the GNU Lesser General Public License v2.1", ["LGPL-2.1"]),
+        ("available under the AGPLv3", ["AGPL-3.0"]),
+        ("licensed under the GPL", ["GPL"]),
+        ("released under the 3-Clause BSD License", ["BSD-3-Clause"]),
+        ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("released under the Unlicense", ["Unlicense"]),
+        ("published under CC0 1.0 Universal", ["CC0-1.0"]),
+        ("released under the old tree", []),
+        ("under MIT supervision", []),
+    ],
+)
+def test_sentences_that_name_a_licence(text, names):
+    found = find_notices([text], NoticeIndex(NOTICES))[0]
+    assert [notice["license"] for notice in found] == names
+    assert not text.startswith("This work") or found[0]["first"] == 0
+
+
 def test_number_of_bands():
     bands = bands_needed(0.8, 4, 1e-3)
     assert (1 - 0.8**4) ** bands <= 1e-3 < (1 - 0.8**4) ** (bands - 1)
