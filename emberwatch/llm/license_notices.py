@@ -1,6 +1,7 @@
 """Notices by which texts state their licence, by SPDX name.
 
-``NOTICES`` has the standard wordings that the licences ask for, ``NAMES`` the ways to name a licence in a
+``NOTICES`` has the standard wordings that the licences ask for, ``TELLING``
+the words that tell near ones apart, ``NAMES`` the ways to name a licence in a
 sentence such as "Released under the MIT License".
 """
 
@@ -124,6 +125,21 @@ NOTICES = {
     ),
 }
 
+#: Words that a match must hold, lower-case and without punctuation; near licences lack one of them.
+TELLING = {
+    "GPL-2.0": ("gnu general", "version 2"),
+    "GPL-3.0": ("gnu general", "version 3"),
+    "LGPL-2.0": ("library general", "version 2"),
+    "LGPL-2.1": ("lesser", "version 2 1"),
+    "LGPL-3.0": ("lesser", "version 3"),
+    "AGPL-3.0": ("affero", "version 3"),
+    "BSD-3-Clause": ("endorse or promote",),
+    "BSD-4-Clause": ("advertising materials", "endorse or promote"),
+    "ISC": ("provided that the above copyright",),
+    "EPL-1.0": ("eclipse public license v1",),
+    "EPL-2.0": ("eclipse public license 2",),
+}
+
 _LICENSE = "(?: licen[sc]e)?"
 
 

@@ -3,7 +3,8 @@
 A notice is compared in windows of word shingles, the largest power of two
 that fits into it, at every position, and so are the documents. Windows that
 agree in one band of MinHash values name a notice and where it would begin;
-the shingles of the notice found around that place then decide. The number of bands follows from the similarity
+the shingles of the notice found around that place then decide, with the words
+that tell it from near ones. The number of bands follows from the similarity
 that must be found and the miss rate allowed. Sentences that only name a
 licence are read word by word.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from emberwatch.llm.license_notices import NAMES, NOTICES
+from emberwatch.llm.license_notices import NAMES, NOTICES, TELLING
 from emberwatch.llm.text import normalised_words, slices
 
 SHINGLE_WORDS = 5
@@ -146,7 +147,7 @@ def stated_names(words: list[bytes]) -> Iterator[tuple[str, int, int]]:
 def find_notices(texts: list[str | None], index: NoticeIndex) -> list[list[dict]]:
     """Per text its notices in order: license, first and last word, share of the notice's shingles found.
 
-    Where matches of one licence overlap, the fullest stays. A licence named without its
+    Where matches overlap, the fullest stays. A licence named without its
     version has the name of its family, such as GPL.
     """
     split = [normalised_words(text) for text in texts]
@@ -165,14 +166,19 @@ def find_notices(texts: list[str | None], index: NoticeIndex) -> list[list[dict]
         if found < CONTAINMENT * len(wanted):
             continue
         first, last = first + hits[0], first + hits[-1] + SHINGLE_WORDS - 1
-        matches[row].append((-found, -found / len(wanted), first, last, name))
+        passage = b" %b " % b" ".join(split[row][first : last + 1])
+        if all(f" {telling} ".encode() in passage for telling in TELLING.get(name, ())):
+            matches[row].append((-found, -found / len(wanted), first, last, name))
     return [_best(found) for found in matches]
 
 
 def _best(found: list[tuple[int, float, int, int, str]]) -> list[dict]:
+    """Drop matches that overlap a fuller one: at all if of one licence, by half of the shorter if not, as neighbours may share a phrase."""
     kept: list[dict] = []
     for _, share, first, last, name in sorted(set(found)):
-        if not any(k["license"] == name and first <= k["last"] and k["first"] <= last for k in kept):
+        shared = lambda k: min(last, k["last"]) - max(first, k["first"]) + 1
+        shorter = lambda k: min(last - first, k["last"] - k["first"]) + 1
+        if not any(shared(k) > (0 if k["license"] == name else shorter(k) / 2) for k in kept):
             kept.append({"license": name, "first": first, "last": last, "share": -share})
     return sorted(kept, key=lambda k: (k["first"], k["license"]))
 

@@ -64,6 +64,12 @@ def test_notices_are_found_and_placed(spark):
     assert docs.limit(0).select(license_notices()).count() == 0
 
 
+def test_each_notice_is_taken_for_its_own_licence():
+    index = NoticeIndex(NOTICES)
+    for name, notice in NOTICES.items():
+        assert [found["license"] for found in find_notices([f"some words {notice} more words"], index)[0]] == [name]
+
+
 @pytest.mark.parametrize(
     "text, names",
     [
