@@ -56,8 +56,9 @@ def drop_boilerplate(
     """Add host, n_lines, n_dropped and text (kept lines joined by newlines) to every page.
 
     A line goes where more than ``max_share`` of the host's pages, and at
-    least ``min_pages`` of them, hold it; a line counts once per page. Repeated
-    pages count as pages of their own. Pages without a host form one site.
+    least ``min_pages`` of them, hold it; a line counts once per page. Pages of
+    a host with the same lines count as one page, so that copies of an article
+    do not make it boilerplate. Pages without a host form one site.
 
     A host has at most (lines per page / ``max_share``) such lines, so its list
     stays small, and only that list is joined to the pages. Counts are summed
@@ -68,7 +69,9 @@ def drop_boilerplate(
     hashes = F.array_distinct(F.transform("_lines", lambda line: F.xxhash64(line)))
     # The null line stands for the page itself, so one count gives both.
     counted = (
-        parsed.select("host", F.explode(F.concat(hashes, F.array(F.lit(None).cast("bigint")))).alias("line"))
+        parsed.select("host", hashes.alias("lines"))
+        .distinct()
+        .select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("bigint")))).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("line").isNull() | (F.col("pages") >= min_pages))

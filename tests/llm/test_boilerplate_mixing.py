@@ -30,6 +30,14 @@ def test_repeated_lines_of_a_site_go(spark):
     assert boilerplate.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    pages = [(i, "http://news.example", page("Home", f"text {i}")) for i in range(22)]
+    pages += [(100 + i, "http://news.example", page("Home", "Long read", "Its end")) for i in range(30)]
+    found = boilerplate.drop_boilerplate(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {row.text for row in found if row.page_id >= 100} == {"Long read\nIts end"}
+    assert {row.text for row in found if row.page_id < 100} == {f"text {i}" for i in range(22)}
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5, limit=2):
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
     weight = {name: weights[i % 3] for i, name in enumerate(names)}
