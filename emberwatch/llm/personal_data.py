@@ -23,12 +23,15 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20  # characters searched for context words
 
 #: Length of an international bank account number by country (ISO 13616 registry).
 IBAN_LENGTHS = {
-    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29,
-    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "ES": 24, "FI": 18,
-    "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23,
-    "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LI": 21, "LT": 20, "LU": 20, "LV": 21,
-    "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MT": 31, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PT": 25,
-    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TN": 24, "TR": 26,
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27,
+    "BR": 29, "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28,
+    "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23,
+    "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21,
+    "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22,
+    "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25,
+    "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
 }
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -114,7 +117,7 @@ PLAIN_KINDS = (
     Kind("phone", find(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 10 <= len(digits(found)) <= 15, 0.6, PHONE_WORDS),
 )
 
-#: Further kinds; those below the threshold count only beside a context word.
+#: Further kinds, account numbers first; those below the threshold count only beside a context word.
 FURTHER_KINDS = (
     Kind("iban", find_ibans, passes_mod97, 0.6, words("iban|account|konto|cuenta|compte")),
     Kind(
@@ -131,8 +134,9 @@ FURTHER_KINDS = (
 def find_personal_data(text: str | None) -> list[dict]:
     """The spans of one text by start: kind, start and end in code points (end exclusive), score.
 
-    Spans of the plain kinds never overlap within a kind; those of the further
-    kinds overlap no other span. A null text has none.
+    Spans of the plain kinds never overlap within a kind. An account number
+    stands beside a plain span that it overlaps, as its digits may pass for a
+    card; the other further kinds overlap no other span. A null text has none.
     """
     spans: list[tuple[int, int, int, str, float]] = []
     for rank, kind in enumerate(PLAIN_KINDS + FURTHER_KINDS):
@@ -141,7 +145,7 @@ def find_personal_data(text: str | None) -> list[dict]:
                 continue
             near = f"{text[max(0, start - CONTEXT_BEFORE) : start]} {text[end : end + CONTEXT_AFTER]}"
             score = kind.score + CONTEXT_BONUS * bool(kind.context.search(near))
-            if score < THRESHOLD or rank >= len(PLAIN_KINDS) and any(start < s[2] and s[0] < end for s in spans):
+            if score < THRESHOLD or rank > len(PLAIN_KINDS) and any(start < s[2] and s[0] < end for s in spans):
                 continue
             spans.append((start, rank, end, kind.name, score))
     return [{"kind": kind, "start": start, "end": end, "score": score} for start, _, end, kind, score in sorted(spans)]

@@ -33,6 +33,18 @@ def test_checks_confirm():
     assert kinds("to DE88 3704 0044 0532 0130 00") == []
 
 
+def test_account_number_whose_digits_pass_for_a_card(spark):
+    number = "GB39WEST36075983867565"  # made up
+    assert kinds(f"to {number} now") == [("iban", number), ("card", number[8:])]
+    docs = spark.createDataFrame([(f"to {number} now",)], "text string").withColumn("spans", personal_data())
+    assert docs.select(redacted()).first()[0] == "to <iban> now"
+
+
+def test_account_numbers_of_all_lengths():
+    for number in ("UA213223130000026007233566001", "BY13NBRB3600900000002Z00AB00", "MU17BOMM0101101030300200000MUR", "LC55HEMM000100010012001200023015"):  # examples of the registry
+        assert ("iban", number) in kinds(f"to {number} now")
+
+
 def test_context_words_decide_on_weak_patterns():
     assert kinds("Call 555-123-4567 now") == [("national_phone", "555-123-4567")]
     assert kinds("part 555-123-4567 fits") == []
