@@ -38,7 +38,7 @@ MAX_RUNS = 1 << 23  # runs whose probabilities all tasks hold: a run needs this
 RUNS_AT_ONCE = 1 << 16  # training runs in each part of the trie, about
 MAX_WORDS = 1 << 18  # words whose counts all tasks hold: a word needs this share of the tokens
 COUNTED_AT_ONCE = 1 << 22  # bytes
-SCORED_AT_ONCE = 1 << 20
+SCORED_AT_ONCE = 1 << 18
 CACHE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -26,11 +26,11 @@ from tokenizers import Tokenizer
 
 from emberwatch.llm.storage import create_part, one_per_task, open_part, stored
 from emberwatch.llm.text import slices, split_words
+from emberwatch.llm.word_codes import WordCodes
 
 MAGIC = b"EWTOKEN1"
 TRAILER = struct.Struct("<QQQII8s")  # blocks, documents, ids, bits, ids per block, magic
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 1 << 19  # words whose ids a worker remembers before it starts afresh
 WORDS_AT_ONCE = 4096
 
 
@@ -132,43 +132,28 @@ class Encoder:
 
     def __init__(self, vocabulary: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.by_word = by_word
-        self.word_ids: dict[str, np.ndarray] = {}
+        self.codes = WordCodes(self._encode_words) if by_word else None
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words side by side; the place of each token tells its word."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, ends = np.array(found.ids, np.uint32), np.cumsum([len(word) + 1 for word in words])
-        cuts = np.searchsorted([start for start, _ in found.offsets], ends).tolist()
-        self.word_ids.update((word, ids[start:end]) for word, start, end in zip(words, [0, *cuts], cuts))
-
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        if len(self.word_ids) > CACHED_WORDS:
-            self.word_ids = {}
-        new = [word for word in words if word not in self.word_ids]
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[start : start + WORDS_AT_ONCE])
-        return [self.word_ids[word] for word in words]
+        result = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids, ends = np.array(found.ids, "<u4").tobytes(), np.cumsum([len(word) + 1 for word in some])
+            cuts = (4 * np.searchsorted([begin for begin, _ in found.offsets], ends)).tolist()
+            result += [ids[begin:end] for begin, end in zip([0, *cuts], cuts)]
+        return result
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """One array of ids per text; a null text has none."""
-        if not self.by_word:
+        if self.codes is None:
             for text in texts.to_pylist():
                 yield np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32)
             return
-        words = split_words(texts)
-        coded = words.flatten().dictionary_encode()
-        pieces = self._encode_words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        table = np.concatenate([*pieces, np.empty(0, np.uint32)])
-        starts = np.cumsum(sizes) - sizes
-        index, ends = coded.indices.to_numpy(), np.cumsum(words.value_lengths().to_numpy())
-        for start, end in zip(np.r_[0, ends[:-1]], ends):
-            used = index[start:end]
-            count = sizes[used]
-            total = np.cumsum(count)
-            shift = np.repeat(starts[used] - (total - count), count)
-            yield table[shift + np.arange(len(shift))]
+        ids, places = self.codes.texts(split_words(texts))
+        for start, end in zip(places, places[1:]):
+            yield ids[start:end]
 
 
 @lru_cache(2)

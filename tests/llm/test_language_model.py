@@ -83,7 +83,7 @@ def test_nothing_learnt_gives_uniform_bytes(spark):
 
 
 def test_the_sixth_byte_back_counts(spark):
-    trained = train(spark.createDataFrame([("a12345x b12345y",)], "text string"))
+    trained = train(spark.createDataFrame([("a12345x",), ("b12345y",)], "text string"))
     docs = spark.createDataFrame([("a12345x",), ("a12345y",)], "text string")
     scores = {row.text: row.score for row in score_texts(docs, trained, keep=("text",)).collect()}
     assert scores["a12345x"] > scores["a12345y"] + 0.1
