@@ -1,4 +1,4 @@
-"""The corpus operators applied to the landed tables ``documents``, ``pages`` and ``benchmark``.
+"""The corpus operators applied to the landed tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Every function takes the session and the folder of the tables and covers the
 whole table. Results are short: ids with counts, checksums and verdicts.
@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwatch.llm import boilerplate, decontamination, language_model, licenses, mixing, personal_data, quality, simhash, token_files, warc
+from emberwatch.llm import boilerplate, byte_bpe, decontamination, fill_in_middle, language_model, licenses, mixing
+from emberwatch.llm import personal_data, quality, simhash, token_files, warc, whitening
 from emberwatch.session import state_root
 
 VOCABULARY = "word_bpe_49k.json"  # drops white space, so texts can be encoded word by word
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -117,3 +119,49 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.train(docs.where(~held_out))
     scored = language_model.score_texts(docs, model, keep=("doc_id", "held_out"))
     return scored.withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in up to eight uncorrelated directions of unit variance, and how far it lies from the mean.
+
+    Embeddings that are null or hold a null or non-finite entry are left out,
+    as are those shorter than the longest.
+    """
+    rows = table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("vector")).where("vector is not null")
+    rows = rows.where(F.size("vector") == (rows.agg(F.max(F.size("vector"))).first()[0] or 0))
+    model = whitening.fit(rows)
+    error = whitening.identity_error(rows, model)
+    explained = F.array(*[F.lit(float(variance / model.total_variance)) for variance in model.variances]).cast("array<double>")
+    found = rows.select("vec_id", whitening.deviation(model).alias("deviation"), F.posexplode(F.arrays_zip(whitening.whiten(model).alias("whitened"), explained.alias("explained"))))
+    return found.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "col.whitened",
+        "col.explained",
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def middles_filled_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with checksums of the result and of the text restored from it."""
+    cut = table(spark, data_dir, "documents").select("doc_id", fill_in_middle.fill_in_middle().alias("cut")).select("doc_id", "cut.*")
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's byte-level tokens and of the bytes decoded from them.
+
+    The vocabulary file lies in the folder that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    encoded = table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode(ranks).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(ranks).alias("data"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -36,6 +37,15 @@ def slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
         yield texts.slice(start)
 
 
+def joined_bytes(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray, np.ndarray]:
+    """All texts in a row as UTF-8, the same as numbers, and the edges between them; a null text is empty."""
+    texts = pa.concat_arrays([pa.array([""], pa.large_string()), pc.fill_null(texts.cast(pa.large_string()), "")])
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(texts) + 1)[1:]
+    data = data or pa.py_buffer(b"")
+    return data, np.frombuffer(data, np.uint8, edges[-1]), edges
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text, parted by ASCII white space; a null text has none."""
     trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
