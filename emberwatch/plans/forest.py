@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.geometry import utm_columns
 from emberwatch.operators.ordering import number_rows
+from emberwatch.operators.outlines import trace_outlines
 from emberwatch.operators.timeseries import interpolate_daily
 from emberwatch.plans import raster as rp
 from emberwatch.plans import weather as wx
@@ -136,6 +137,25 @@ def polygonize_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_regions(Tables(spark, data_dir).terrain)
 
 
+def region_outlines(mask: DataFrame) -> DataFrame:
+    """Boundary rings of every forest region in longitude and latitude, one row per vertex."""
+    runs = materialize(forest_runs(mask))
+    rings = trace_outlines(runs, connected_components(runs, run_links(runs)))
+    return rings.select(
+        F.shiftright("region_id", 32).cast("int").alias("region_row"),
+        F.col("region_id").bitwiseAND((1 << 32) - 1).cast("int").alias("region_col"),
+        "ring",
+        F.col("position").cast("int").alias("position"),
+        (F.lit(X0) + F.lit(STEP) * F.col("col")).alias("x"),
+        (F.lit(Y0) - F.lit(STEP) * F.col("row")).alias("y"),
+    )
+
+
+def forest_region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlines of all forest regions, for drawing them on a map."""
+    return region_outlines(Tables(spark, data_dir).terrain)
+
+
 # --- polygon clipping ------------------------------------------------------------------
 
 
