@@ -2,14 +2,16 @@
 surge models, the sequence regressor, the stacked model, evaluation and the
 operational forecast.
 
-Fitted pipelines are kept per (data folder, model name) for the life of the
-Python process, so jobs that explain, rank or serve a model reuse one fit; a
-fit is also saved under the models folder with its version.
+Training jobs fit a model and save it under its name and version. Jobs that
+explain, rank or serve a model load what is saved, in any later session too,
+and only fit the current version where none is.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -34,19 +36,28 @@ FIRE_FEATURES = ["ndvi", "temperature", "rainfall", "wind", "dryness_index", "fi
 MODEL_VERSION = "v3"
 FIRE_CUT = 0.3
 
-_FITTED: dict[tuple, object] = {}
+def model_dir(spark: SparkSession, data_dir: str, name: str, version: str = MODEL_VERSION) -> str:
+    """Where the model of ``name`` and ``version`` fitted to the tables in ``data_dir`` is saved."""
+    return store_path(spark, data_dir, "models", name, version)
 
 
-def _cached(spark: SparkSession, data_dir: str, name: str, build):
-    key = (id(spark), os.path.abspath(data_dir), name)
-    if key not in _FITTED:
-        _FITTED[key] = build()
-    return _FITTED[key]
+def trained(spark: SparkSession, data_dir: str, name: str, fit: Callable[[], PipelineModel | float | None]) -> PipelineModel | float | None:
+    """Fit a model and save it as the current version."""
+    model = fit()
+    ml.save_model(model, model_dir(spark, data_dir, name))
+    return model
 
 
-def model_dir(spark: SparkSession, data_dir: str, name: str, version: str = MODEL_VERSION) -> str:
-    """Where the model of ``name`` and ``version`` fitted to the tables in ``data_dir`` is saved."""
-    return store_path(spark, data_dir, "models", name, version)
+def served(
+    spark: SparkSession, data_dir: str, name: str, fit: Callable[[], PipelineModel | float | None], version: str = MODEL_VERSION
+) -> PipelineModel | float | None:
+    """The saved model of a version; the current one is trained if it isn't there yet."""
+    saved = model_dir(spark, data_dir, name, version)
+    if path_exists(spark, saved):
+        return ml.load_model(saved)
+    if version != MODEL_VERSION:
+        raise ValueError(f"no {name} model of version {version!r} is saved for {data_dir}")
+    return trained(spark, data_dir, name, fit)
 
 
 # --- the cell panel with terrain, split in time --------------------------------------
@@ -54,35 +65,26 @@ def model_dir(spark: SparkSession, data_dir: str, name: str, version: str = MODE
 
 def cell_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows with terrain attributes and ``is_train`` (first 80 percent by date, cell)."""
+    panel = cp.cell_panel(spark, data_dir)
+    buffers = rp.sample_buffers(spark, data_dir)
+    rows = ml.fill_features(rp.backfill_static(panel, buffers), FIRE_FEATURES)
+    return materialize(cp.ordered_split_of(rows))
 
-    def build():
-        panel = cp.cell_panel(spark, data_dir)
-        buffers = rp.sample_buffers(spark, data_dir)
-        rows = ml.fill_features(rp.backfill_static(panel, buffers), FIRE_FEATURES)
-        return materialize(cp.ordered_split_of(rows))
-
-    return _cached(spark, data_dir, "cell-rows", build)
 
-
-def _fit_fire(spark: SparkSession, data_dir: str):
-    rows = cell_training_rows(spark, data_dir)
+def fit_fire(rows: DataFrame) -> PipelineModel:
     train = ml.placed(ml.with_weights(rows.where("is_train").withColumn("label", F.col("fire_Dplus2").cast("double")), "label"))
-    model = ml.gbt_pipeline(FIRE_FEATURES, "label", 300, 0.05, 6, weight="weight").fit(train)
-    ml.save_model(model, model_dir(spark, data_dir, "fire"))
-    return model
+    return ml.gbt_pipeline(FIRE_FEATURES, "label", 300, 0.05, 6, weight="weight").fit(train)
 
 
-def fire_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    return _cached(spark, data_dir, "fire", lambda: _fit_fire(spark, data_dir))
+def fire_model(spark: SparkSession, data_dir: str, version: str = MODEL_VERSION) -> PipelineModel:
+    return served(spark, data_dir, "fire", lambda: fit_fire(cell_training_rows(spark, data_dir)), version)
 
 
 def train_fire_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted boosted-tree fire model (D+2) trained on the first 80 percent, scores on the rest."""
-    model = fire_model(spark, data_dir)
-    test = cell_training_rows(spark, data_dir).where(~F.col("is_train"))
-    scored = model.transform(test).withColumn("fire_prob", vector_to_array("probability")[1])
-    train = cell_training_rows(spark, data_dir).where("is_train")
-    counts = train.agg(F.count_if(F.col("fire_Dplus2") == 0).alias("neg"), F.count_if(F.col("fire_Dplus2") == 1).alias("pos")).first()
+    rows = cell_training_rows(spark, data_dir)
+    scored = ml.with_probability(rows.where(~F.col("is_train")), trained(spark, data_dir, "fire", lambda: fit_fire(rows)), "fire_prob")
+    counts = rows.where("is_train").agg(F.count_if(F.col("fire_Dplus2") == 0).alias("neg"), F.count_if(F.col("fire_Dplus2") == 1).alias("pos")).first()
     weight = counts.neg / max(1, counts.pos)
     # The weight of positive rows multiplies their odds; dividing by it gives their actual rate.
     calibrated = F.try_divide("fire_prob", F.col("fire_prob") + F.lit(weight) * (F.lit(1.0) - F.col("fire_prob")))
@@ -96,36 +98,26 @@ def train_fire_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_severity(spark: SparkSession, data_dir: str):
-    rows = cell_training_rows(spark, data_dir)
+def fit_severity(rows: DataFrame) -> PipelineModel | float | None:
+    """The High-against-Moderate model; a constant when training rows hold one class, None without rows."""
     train = rows.where(F.col("is_train") & (F.col("fire_Dplus2") == 1)).withColumn(
         "label", (F.col("severity_Dplus2") == 2).cast("double")
     )
     labels = {r[0] for r in train.select("label").distinct().collect()}
-    if not labels:
-        return None
-    if len(labels) == 1:
-        return float(next(iter(labels)))
+    if len(labels) < 2:
+        return float(labels.pop()) if labels else None
     train = ml.placed(ml.with_weights(train, "label", "balanced"))
-    model = ml.gbt_pipeline(FIRE_FEATURES, "label", 400, 0.03, 6, weight="weight").fit(train)
-    ml.save_model(model, model_dir(spark, data_dir, "severity"))
-    return model
+    return ml.gbt_pipeline(FIRE_FEATURES, "label", 400, 0.03, 6, weight="weight").fit(train)
 
 
-def severity_model(spark: SparkSession, data_dir: str):
-    """The fitted High-against-Moderate model; a constant when training rows hold one class, None without rows."""
-    return _cached(spark, data_dir, "severity", lambda: _fit_severity(spark, data_dir))
+def severity_model(spark: SparkSession, data_dir: str, version: str = MODEL_VERSION) -> PipelineModel | float | None:
+    return served(spark, data_dir, "severity", lambda: fit_severity(cell_training_rows(spark, data_dir)), version)
 
 
 def score_severity(model, rows: DataFrame) -> DataFrame:
     if model is None:
         return rows.withColumns({"prob_high": F.lit(0.0), "prob_moderate": F.lit(0.0), "severity_pred": F.lit("Moderate")})
-    if isinstance(model, float):
-        out = rows.withColumn("prob_high", F.lit(model))
-    else:
-        out = model.transform(rows).withColumn("prob_high", vector_to_array("probability")[1]).drop(
-            "features", "rawPrediction", "probability", "prediction"
-        )
+    out = ml.with_probability(rows, model, "prob_high")
     return out.withColumns(
         {
             "prob_moderate": F.lit(1.0) - F.col("prob_high"),
@@ -136,8 +128,9 @@ def score_severity(model, rows: DataFrame) -> DataFrame:
 
 def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditional severity model (High against Moderate) trained on fire-positive rows; test-row scores."""
-    model = severity_model(spark, data_dir)
-    test = cell_training_rows(spark, data_dir).where(~F.col("is_train") & (F.col("fire_Dplus2") == 1))
+    rows = cell_training_rows(spark, data_dir)
+    model = trained(spark, data_dir, "severity", lambda: fit_severity(rows))
+    test = rows.where(~F.col("is_train") & (F.col("fire_Dplus2") == 1))
     return score_severity(model, test).select("grid_id", "date", "severity_Dplus2", "prob_moderate", "prob_high", "severity_pred")
 
 
@@ -183,20 +176,12 @@ def backtest_severity(spark: SparkSession, data_dir: str, train_year: int = 2022
 def forecast_cells(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, version: str = MODEL_VERSION) -> DataFrame:
     """D+2 fire and severity forecast per cell from current features, the bucket forecast and the saved models."""
     t = Tables(spark, data_dir)
-    if version == MODEL_VERSION:
-        fire_model(spark, data_dir)
-    saved = model_dir(spark, data_dir, "fire", version)
-    if not path_exists(spark, saved):
-        raise ValueError(f"no fire model of version {version!r} is saved for {data_dir}")
-    fire = PipelineModel.load(saved)
-    sev = severity_model(spark, data_dir)
+    fire, sev = fire_model(spark, data_dir, version), severity_model(spark, data_dir, version)
     feats = rp.enrich(t.grid_cells, t.detections, t.scenes, t.terrain, as_of)
     weather = fc.attach_forecast(t.grid_cells, t.forecast_replies, f"{to_date(as_of)} 00:00:00")
     rows = auto_rescale(feats.join(weather.drop("lat", "lon"), "grid_id"), "ndvi")
     rows = ml.fill_features(rows, FIRE_FEATURES)
-    scored = fire.transform(rows).withColumn("fire_prob", vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction"
-    )
+    scored = ml.with_probability(rows, fire, "fire_prob")
     scored = scored.withColumn("fire_pred", (F.col("fire_prob") >= FIRE_CUT).cast("int"))
     with_sev = score_severity(sev, scored)
     return with_sev.select(
@@ -206,16 +191,17 @@ def forecast_cells(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, vers
     )
 
 
-def write_forecast(forecast: DataFrame, path: str) -> None:
-    """Write the forecast table, replacing the previous forecast for the same date."""
-    forecast.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("forecast_date").parquet(path)
+def write_forecast(forecast: DataFrame, path: str, date: dt.date) -> DataFrame:
+    """Write the forecast for ``date`` in place of an earlier one for it, also if there are no rows, and read it back."""
+    day = f"{path}/forecast_date={date}"
+    forecast.drop("forecast_date").write.mode("overwrite").parquet(day)
+    return forecast.sparkSession.read.schema(forecast.drop("forecast_date").schema).parquet(day).withColumn("forecast_date", F.lit(date))
 
 
 def forecast_cells_d2(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Operational two-day-ahead fire and severity forecast per grid cell."""
-    out = forecast_cells(spark, data_dir, as_of)
-    write_forecast(out, os.path.join(model_dir(spark, data_dir, "forecasts"), "table"))
-    return out
+    date = to_date(as_of) + dt.timedelta(days=2)
+    return write_forecast(forecast_cells(spark, data_dir, as_of), os.path.join(model_dir(spark, data_dir, "forecasts"), "table"), date)
 
 
 # --- district surge models -------------------------------------------------------------------
@@ -229,18 +215,14 @@ SMOTE_FEATURES = ["temperature", "rainfall", "wind", "ndvi", "thermal_count"]
 
 def surge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """District-days with lag, delta and rolling features, the surge label and ``is_train`` (first 80 percent)."""
-
-    def build():
-        panel = zp.fuse_zone_panel(spark, data_dir)
-        feats = zf.rolling_features(zf.lag_delta_features(panel))
-        labels = zp.zone_fire_surge(spark, data_dir).select("district", "date", "surge_label")
-        rows = ml.fill_features(feats.join(labels, ["district", "date"]), SURGE_FEATURES)
-        rows = materialize(rows)
-        n = rows.count()
-        cut = int(0.8 * n)
-        return materialize(number_rows(rows, ["date", "district"], F.col("date")).withColumn("is_train", F.col("pos") < cut))
-
-    return _cached(spark, data_dir, "surge-rows", build)
+    panel = zp.fuse_zone_panel(spark, data_dir)
+    feats = zf.rolling_features(zf.lag_delta_features(panel))
+    labels = zp.zone_fire_surge(spark, data_dir).select("district", "date", "surge_label")
+    rows = ml.fill_features(feats.join(labels, ["district", "date"]), SURGE_FEATURES)
+    rows = materialize(rows)
+    n = rows.count()
+    cut = int(0.8 * n)
+    return materialize(number_rows(rows, ["date", "district"], F.col("date")).withColumn("is_train", F.col("pos") < cut))
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,22 +235,20 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.oversample(rows, SMOTE_FEATURES, "surge_label", key_cols=["district", "date"])
 
 
-def _fit_surge(spark: SparkSession, data_dir: str):
-    train = surge_rows(spark, data_dir).where("is_train").select("district", "date", *SURGE_FEATURES, "surge_label")
+def fit_surge(rows: DataFrame) -> PipelineModel:
+    train = rows.where("is_train").select("district", "date", *SURGE_FEATURES, "surge_label")
     balanced = ml.oversample(
         train, SURGE_FEATURES, "surge_label", key_cols=["district", "date"], distance_features=SMOTE_FEATURES
     )
     data = ml.placed(balanced.withColumn("label", F.col("surge_label").cast("double")))
-    model = ml.gbt_pipeline(SURGE_FEATURES, "label", 300, 0.03, 6).fit(data)
-    ml.save_model(model, model_dir(spark, data_dir, "surge"))
-    return model
+    return ml.gbt_pipeline(SURGE_FEATURES, "label", 300, 0.03, 6).fit(data)
 
 
 def train_zone_surge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """District surge classifier trained on oversampled rows; hold-out probabilities."""
-    model = _cached(spark, data_dir, "surge", lambda: _fit_surge(spark, data_dir))
-    test = surge_rows(spark, data_dir).where(~F.col("is_train"))
-    scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
+    rows = surge_rows(spark, data_dir)
+    model = trained(spark, data_dir, "surge", lambda: fit_surge(rows))
+    scored = model.transform(rows.where(~F.col("is_train"))).withColumn("probability", vector_to_array("probability")[1])
     return scored.select(
         "district", "date", "surge_label", "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted")
     )
@@ -297,42 +277,31 @@ def cross_validate_forest(spark: SparkSession, data_dir: str, folds: int = 5, tr
 
 def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-day windows flattened time-major to 70 values (NULL as 0), last 20 percent by (date, district) held out."""
+    wins = zf.zone_sequence_windows(spark, data_dir)
+    flat = wins.withColumn("_flat", F.transform(F.flatten("x"), lambda v: F.coalesce(v, F.lit(0.0))))
+    cols = [F.col("_flat")[i].alias(f"x{i}") for i in range(70)]
+    rows = materialize(flat.select("district", "date", F.col("y").cast("double").alias("y"), *cols))
+    n = rows.count()
+    cut = int(0.8 * n)
+    return materialize(number_rows(rows, ["date", "district"], F.col("date")).withColumn("is_val", F.col("pos") >= cut))
 
-    def build():
-        wins = zf.zone_sequence_windows(spark, data_dir)
-        flat = wins.withColumn("_flat", F.transform(F.flatten("x"), lambda v: F.coalesce(v, F.lit(0.0))))
-        cols = [F.col("_flat")[i].alias(f"x{i}") for i in range(70)]
-        rows = materialize(flat.select("district", "date", F.col("y").cast("double").alias("y"), *cols))
-        n = rows.count()
-        cut = int(0.8 * n)
-        return materialize(number_rows(rows, ["date", "district"], F.col("date")).withColumn("is_val", F.col("pos") >= cut))
 
-    return _cached(spark, data_dir, "sequence-rows", build)
-
-
-def _fit_sequence(spark: SparkSession, data_dir: str):
-    rows = sequence_rows(spark, data_dir)
-    feats = [f"x{i}" for i in range(70)]
+def fit_sequence(rows: DataFrame) -> PipelineModel:
     data = ml.placed(rows.withColumn("y", F.coalesce("y", F.lit(0.0))))
-    model = ml.gbt_pipeline(feats, "y", 100, 0.1, 5, regression=True, validation="is_val").fit(data)
-    ml.save_model(model, model_dir(spark, data_dir, "sequence"))
-    return model
-
-
-def sequence_model(spark: SparkSession, data_dir: str):
-    return _cached(spark, data_dir, "sequence", lambda: _fit_sequence(spark, data_dir))
+    return ml.gbt_pipeline([f"x{i}" for i in range(70)], "y", 100, 0.1, 5, regression=True, validation="is_val").fit(data)
 
 
 def train_sequence_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day district fire count from the 14 preceding days; predictions on the held-out windows."""
-    model = sequence_model(spark, data_dir)
-    held = sequence_rows(spark, data_dir).where("is_val")
-    return model.transform(held).select("district", "date", "y", "prediction")
+    rows = sequence_rows(spark, data_dir)
+    model = trained(spark, data_dir, "sequence", lambda: fit_sequence(rows))
+    return model.transform(rows.where("is_val")).select("district", "date", "y", "prediction")
 
 
 def train_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surge classifier on district features plus the sequence forecast and its 3-row mean, cut at best F1."""
-    seq = sequence_model(spark, data_dir).transform(sequence_rows(spark, data_dir)).select(
+    windows = sequence_rows(spark, data_dir)
+    seq = served(spark, data_dir, "sequence", lambda: fit_sequence(windows)).transform(windows).select(
         "district", "date", F.col("prediction").alias("seq_pred")
     )
     rows = surge_rows(spark, data_dir).join(seq, ["district", "date"], "left").withColumn(
