@@ -105,22 +105,33 @@ def near_duplicates(
     null. Rows may repeat. Equal fingerprints are reduced to one before any
     link is sought, so groups of copies cost no more than their rows.
     """
-    marks = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprint(text_col, shingle_words).alias("fingerprint")), "simhash-prints")
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """doc_id, fingerprint, ``more`` and the component, by its smallest id and by one of its fingerprints, ``root``."""
+    marks = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprint(text_col, shingle_words).alias("fingerprint"), *more), "simhash-prints")
     distinct = stored(marks.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     roots = stored(connected_components(link_fingerprints(distinct.select("print"), max_bits)), "simhash-roots")
     linked = distinct.join(roots.withColumnRenamed("node", "print"), "print")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = distinct.join(linked.join(smallest, "root").select("print", "component_id"), "print", "left")
-    labels = components.select(F.col("print").alias("fingerprint"), F.coalesce("component_id", "first_id").alias("component_id"))
-    return marks.join(stored(labels, "simhash-components"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = distinct.join(linked.join(smallest, "root").select("print", "root", "component_id"), "print", "left")
+    labels = components.select(F.col("print").alias("fingerprint"), F.coalesce("root", "print").alias("root"), F.coalesce("component_id", "first_id").alias("component_id"))
+    return marks.join(stored(labels, "simhash-components"), "fingerprint")
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """Keep the document of the smallest id of each group of near-duplicates.
+def keep_one_per_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Keep one document of each group of near-duplicates: that of the smallest id, then of the smallest hash of its text.
 
-    Rows that repeat an id are taken for one document, of which one row stays.
-    Documents without an id cannot be told apart and all stay.
+    A document without an id stays only if its whole group has none. Rows that
+    repeat an id with another text are documents of their own.
     """
-    marked = near_duplicates(docs, id_col=id_col, **how)
-    kept = marked.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull())).select(*docs.columns)
+    text_hash = F.xxhash64(text_col)
+    marked = _grouped(docs, shingle_words, max_bits, id_col, text_col, text_hash.alias("text_hash"))
+    first = marked.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("_first_id"), F.col("first.text_hash").alias("_first_hash"))
+    hashed = docs.withColumn("_hash", text_hash)
+    same = F.col(id_col).eqNullSafe(F.col("_first_id")) & (F.col("_hash") == F.col("_first_hash"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_hash"]).select(*docs.columns)

@@ -76,5 +76,13 @@ def test_groups_of_odd_rows(spark):
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id int, text string, fingerprint string")
     found = {(row.doc_id, row.component_id) for row in near_duplicates(docs).collect()}
     assert found == {(4, 2), (2, 2), (9, 2), (None, 2), (5, 5), (6, 5), (7, 7), (None, None)}
-    assert sorted(row.doc_id or 0 for row in keep_one_per_group(docs).collect()) == [0, 0, 2, 5, 7]
+    assert sorted(row.doc_id or 0 for row in keep_one_per_group(docs).collect()) == [0, 2, 5, 7]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = lambda seed: " ".join(random.Random(seed).choices("stream bridge field lantern harbour willow and the of to".split(), k=80))
+    rows = [(1, words(1)), (1, words(2)), (1, words(1)), (2, words(1)), (None, words(1)), (None, words(3)), (None, words(3)), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = keep_one_per_group(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, words(1)), (1, words(2)), (None, words(3)), (3, None)], key=str)
