@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -116,32 +117,31 @@ TERMS = re.compile(rb"(?:the )?(?:same )?(?:terms|conditions)(?: and conditions)
 BETWEEN = re.compile(
     rb"(?:(?:the|a|an|and|or|either|both|of|at|your|option|terms|conditions|licen[sc]es?|der|den|dem|einer|und|oder|la|los|una|licencia|y|o|les|une|et|ou) )*"
 )
-NAME_WORDS = 30  # words read after "under"
 
 
 def stated_names(words: list[bytes]) -> Iterator[tuple[str, int, int]]:
     """Licences that sentences name: licence, first and last word."""
-    for at in [at for at, word in enumerate(words) if word in UNDER or word == b"identifier"]:
-        rest = b" ".join(words[at + 1 : at + 1 + NAME_WORDS])
+    places = [at for at, word in enumerate(words) if word in UNDER or word == b"identifier"]
+    line = b" ".join(words) if places else b""
+    starts = list(accumulate((len(word) + 1 for word in words), initial=0)) if places else []
+    for at in places:
+        place = starts[at + 1]
         if words[at] == b"identifier":
             first = at - 2 if at > 1 and words[at - 2 : at] == [b"spdx", b"license"] else None
         else:
-            first = at - 1 if at and words[at - 1] in GIVEN else at if TERMS.match(rest) else None
+            first = at - 1 if at and words[at - 1] in GIVEN else at if TERMS.match(line, place) else None
         if first is None:
             continue
         if first > 2 and words[first - 1] == b"is" and words[first - 3] == b"this":
             first -= 3
-        place = 0
-        while True:
-            place = BETWEEN.match(rest, place).end()
-            end, name = max(((match.end(), name) for name, pattern in NAMES.items() if (match := pattern.match(rest, place))), default=(0, ""))
+        while place < len(line):
+            place = BETWEEN.match(line, place).end()
+            end, name = max(((match.end(), name) for name, pattern in NAMES.items() if (match := pattern.match(line, place))), default=(0, ""))
             if not end:
                 break
-            last = at + 1 + rest.count(b" ", 0, end)
+            last = bisect_left(starts, end) - 1
             yield name, first, last
             first, place = last + 1, end + 1
-            if place >= len(rest):
-                break
 
 
 def find_notices(texts: list[str | None], index: NoticeIndex) -> list[list[dict]]:

@@ -87,6 +87,7 @@ def test_each_notice_is_taken_for_its_own_licence():
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
         ("Licensed under either of Apache License, Version 2.0 or MIT license at your option", ["Apache-2.0", "MIT"]),
         ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("Licensed under the MIT license, " + "or the Apache License, Version 2.0, " * 9 + "or the GNU General Public License, version 3", ["MIT", *["Apache-2.0"] * 9, "GPL-3.0"]),
         ("released under the Unlicense", ["Unlicense"]),
         ("published under CC0 1.0 Universal", ["CC0-1.0"]),
         ("released under the old tree", []),
