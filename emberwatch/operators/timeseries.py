@@ -104,11 +104,11 @@ def ewma(df: DataFrame, key, order, col: str, span: float = 3, out: str | None =
     tmp = df.withColumns({"_rn": F.row_number().over(w), "_values": F.count(col).over(w.rowsBetween(Window.unboundedPreceding, 0))})
     value = F.when(F.col(col).isNotNull(), F.struct(F.col("_rn").alias("i"), F.col(col).cast("double").alias("v")))
     tmp = tmp.withColumn("_hist", F.collect_list(value).over(Window.partitionBy(*keys).orderBy("_values").rangeBetween(-depth, 0)))
-    latest = F.array_max(F.transform("_hist", lambda e: e.i))
-    weight = lambda e: F.pow(F.lit(r), latest - e.i)
+    tmp = tmp.withColumn("_latest", F.max(F.when(F.col(col).isNotNull(), F.col("_rn"))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    weight = lambda e: F.pow(F.lit(r), F.col("_latest") - e.i)
     num = F.aggregate("_hist", F.lit(0.0), lambda acc, e: acc + weight(e) * e.v)
     den = F.aggregate("_hist", F.lit(0.0), lambda acc, e: acc + weight(e))
-    return tmp.withColumn(out or f"{col}_ema", F.try_divide(num, F.when(den > 0, den))).drop("_rn", "_values", "_hist")
+    return tmp.withColumn(out or f"{col}_ema", F.try_divide(num, F.when(den > 0, den))).drop("_rn", "_values", "_hist", "_latest")
 
 
 def fill_forward_back(df: DataFrame, key, order, cols: Sequence[str]) -> DataFrame:

@@ -117,6 +117,36 @@ def test_sensor_stream_keeps_every_row_across_a_restart(spark, scratch_dir):
     assert by_seq[7].rain_detected is True and by_seq[7].battery_level == 88.0
 
 
+def test_hourly_summary_is_corrected_by_late_messages(spark, scratch_dir):
+    first, second = _sensor_batches()
+    second.append((8, "fw/sensors/snr-1/data", _sensor("snr-1"), T0 + dt.timedelta(days=9)))  # sent again under a new number
+    second.append((9, "fw/sensors/snr-1/data", _sensor("snr-1", temperature_c=99.0, rain_detected=None), T0 + dt.timedelta(days=9)))
+    src, readings, summary = (os.path.join(scratch_dir, p) for p in ("src", "readings", "summary"))
+
+    def run(checkpoint):
+        streams.start_hourly_summary(streams.read_stream(spark, src, "messages"), readings, summary, os.path.join(scratch_dir, checkpoint)).awaitTermination()
+        return {(r.sensor_id, r.hour): r for r in streams.read_hours(spark, summary).collect()}
+
+    def check(rows, found):
+        sensors = telemetry.accepted_sensor_rows(spark.createDataFrame(rows, MESSAGE_SCHEMA)).select(*telemetry.READING_COLUMNS)
+        groups = {}
+        for r in {tuple(r) for r in sensors.collect()}:
+            groups.setdefault((r[0], r[1].replace(minute=0, second=0, microsecond=0)), []).append(r)
+        assert set(found) == set(groups)
+        for key, group in groups.items():
+            given = lambda at: [r[at] for r in group if r[at] is not None]
+            mean = lambda values: pytest.approx(sum(values) / len(values)) if values else None
+            expected = (len(group), mean(given(2)), mean(given(3)), max(given(4), default=None), min(given(6), default=None), any(given(5)) if given(5) else None)
+            assert tuple(found[key])[2:8] == expected
+
+    _write(spark, src, first)
+    check(first, run("checkpoint"))
+    _write(spark, src, second)
+    check(first + second, run("checkpoint"))
+    check(first + second, run("checkpoint"))
+    check(first + second, run("from the start"))
+
+
 def _satellite_batches():
     a = "2024-03-01T05:30:00Z"
     first = [
