@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ from emberwatch.llm.word_codes import WordCodes
 #: How the vocabularies split texts: English contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SHORT_PIECE = 64  # bytes; pieces up to this length merge side by side, longer ones by themselves
+PIECES_AT_ONCE = 1 << 13
+
 #: Bytes that begin a character which isn't white space. Some of E1 to E3 do too, but not all.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
@@ -54,8 +60,72 @@ class ByteEncoder:
         self.pattern = regex.compile(PATTERN)
         self.codes = WordCodes(self._encode_parts)
 
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every two tokens that make a third: both ranks as one number, sorted, and the third's rank."""
+        rank_of, found = self.ranks.get, {-1: -1}  # which no two tokens give, for vocabularies of bytes alone
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = rank_of(token[:cut]), rank_of(token[cut:])
+                if left is not None and right is not None:
+                    found[left << 32 | right] = rank
+        keys = np.array(sorted(found), np.int64)
+        return keys, np.array([found[key] for key in keys.tolist()], np.int64)
+
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        return [array("I", [rank for piece in self.pattern.findall(part) for rank in self.encode_piece(piece.encode())]).tobytes() for part in parts]
+        pieces = [self.pattern.findall(part) for part in parts]
+        ids: dict[str, bytes] = {}
+        by_depth = defaultdict(list)
+        for piece in set(chain.from_iterable(pieces)):
+            octets = piece.encode()
+            if octets in self.ranks or len(octets) > SHORT_PIECE:
+                ids[piece] = array("I", self.encode_piece(octets)).tobytes()
+            else:
+                by_depth[(len(octets) - 1).bit_length()].append((piece, octets))
+        for depth, some in by_depth.items():
+            for start in range(0, len(some), PIECES_AT_ONCE):
+                names, octets = zip(*some[start : start + PIECES_AT_ONCE])
+                ids.update(zip(names, self.encode_pieces(octets, depth)))
+        return [b"".join([ids[piece] for piece in some]) for some in pieces]
+
+    def encode_pieces(self, pieces: Sequence[bytes], depth: int) -> list[bytes]:
+        """``encode_piece`` for many pieces of up to 2**depth bytes, with a row of every array for each; ids as bytes."""
+        width, none = 1 << depth, np.iinfo(np.int64).max
+        keys, merged = self._pairs
+        singles = np.array([self.ranks.get(bytes([octet]), 0) for octet in range(256)])
+        ids = singles[np.frombuffer(b"".join([piece.ljust(width, b"\0") for piece in pieces]), np.uint8)].reshape(-1, width)
+        sizes = np.array([len(piece) for piece in pieces])
+        ends, before = (np.tile(np.arange(width + 1) + step, (len(pieces), 1)) for step in (1, -1))
+        alive = np.arange(width) < sizes[:, None]
+
+        def pair(left: np.ndarray, right: np.ndarray, place: np.ndarray, there: np.ndarray) -> np.ndarray:
+            wanted = left << 32 | right
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            return np.where(there & (keys[at] == wanted), merged[at] << 8 | place, none)
+
+        tree = np.full((len(pieces), 2 * width), none)
+        tree[:, width:-1] = pair(ids[:, :-1], ids[:, 1:], np.arange(width - 1), alive[:, 1:])
+        for level in range(depth - 1, -1, -1):
+            low = 1 << level
+            tree[:, low : 2 * low] = np.minimum(tree[:, 2 * low : 4 * low : 2], tree[:, 2 * low + 1 : 4 * low : 2])
+        rows = np.arange(len(pieces))
+        while len(rows := rows[tree[rows, 1] < none]):
+            rank, place = tree[rows, 1] >> 8, tree[rows, 1] & 255
+            gone = ends[rows, place]
+            end = ends[rows, gone]
+            left = before[rows, place]
+            ids[rows, place], ends[rows, place], before[rows, end], alive[rows, gone] = rank, end, place, False
+            tree[rows, width + gone] = none
+            tree[rows, width + place] = pair(rank, ids[rows, np.minimum(end, width - 1)], place, end < sizes[rows])
+            first = np.maximum(left, 0)  # a piece's first token has none before it and keeps its own pair
+            tree[rows, width + first] = np.where(left < 0, tree[rows, width + first], pair(ids[rows, first], rank, first, left >= 0))
+            for changed in (gone, place, first):
+                node = width + changed
+                for _ in range(depth):
+                    node >>= 1
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        found, stops = ids[alive].astype("<u4").tobytes(), (4 * np.cumsum(alive.sum(1))).tolist()
+        return [found[start:stop] for start, stop in zip([0, *stops], stops)]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one piece; a piece that is a token itself stays whole."""

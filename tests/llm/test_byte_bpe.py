@@ -4,6 +4,7 @@ import base64
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -38,6 +39,10 @@ def test_merges_of_a_small_vocabulary():
     assert spell(b"aaaaa") == [b"aa", b"aa", b"a"]
     assert spell(b"aabab") == [b"aab", b"ab"]
     assert spell(b"bab") == [b"b", b"ab"]
+    pieces = [bytes(random.Random(seed).choices(b"abc", k=1 + seed % 16)) for seed in range(300)]
+    assert encoder.encode_pieces(pieces, 4) == [np.array(encoder.encode_piece(piece), "<u4").tobytes() for piece in pieces]
+    only_bytes = ByteEncoder(b"\n".join(base64.b64encode(token) + b" %d" % rank for rank, token in enumerate(tokens[:256])))
+    assert only_bytes.encode(pa.array(["ab c"])).to_pylist() == [list(b"ab c")]
 
 
 def test_parts_cover_the_text():
