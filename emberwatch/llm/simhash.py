@@ -5,11 +5,14 @@ word shingles. Texts are linked when few bits differ. A set of bit masks
 covers all ways to differ in so few bits: for every choice of them some mask
 leaves them all out (Pagh, "Locality-sensitive hashing without false
 negatives", SODA 2016). So fingerprints that are close agree under some mask,
-and those that agree with no other under any mask have no neighbour.
+and only those that agree are compared. Where too many agree, further masks
+over the bits left out split them up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -25,6 +28,7 @@ BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 2
+COMPARED = 256  # fingerprints compared with each other in one group
 
 
 def fingerprint_text(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -54,43 +58,74 @@ def fingerprint(text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> C
     return prints(F.col(text_col))
 
 
-def covering_masks(radius: int) -> list[int]:
-    """Masks of 64 bits of which, for any ``radius`` bits, one leaves them all out.
+def covering_masks(radius: int, bits: Sequence[int] = range(BITS)) -> list[int]:
+    """Masks over ``bits`` of which, for any ``radius`` of these bits, one leaves them all out.
 
     Every bit carries a vector of ``radius + 1`` binary digits. Any ``radius``
     vectors leave some direction out, and the mask of that direction holds
     none of their bits.
     """
-    directions = range(1, 2 << radius)
-    vectors = [directions[bit % len(directions)] for bit in range(BITS)]
-    return [sum(1 << bit for bit, vector in enumerate(vectors) if (vector & d).bit_count() % 2) for d in directions]
+    directions = sorted(range(1, 2 << radius), key=int.bit_count)  # single digits first, so that few bits are told apart too
+    vectors = [(bit, directions[place % len(directions)]) for place, bit in enumerate(bits)]
+    return [sum(1 << bit for bit, vector in vectors if (vector & d).bit_count() % 2) for d in directions]
+
+
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """Masks that hold ``mask`` and cover the bits that it leaves out."""
+    return [mask | more for more in covering_masks(radius, [bit for bit in range(BITS) if not mask >> bit & 1])]
 
 
 def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def nearest_groups(prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """For each of a few fingerprints the place of the first one reached over links of at most ``max_bits``."""
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= max_bits
+    first, before = near.argmax(axis=1), None
+    while before is None or (first != before).any():
+        before, first = first, np.where(near, first[None, :], len(prints)).min(axis=1)
+    return first
+
+
+def _linked(max_bits: int) -> Callable[[Column], Column]:
+    @F.arrow_udf("array<struct<u bigint, v bigint>>")
+    def links(groups: pa.Array) -> pa.Array:
+        found = []
+        for group in groups:
+            prints = np.array(group.as_py(), np.int64)
+            first = prints[nearest_groups(prints.view(np.uint64), max_bits)]
+            found.append([{"u": u, "v": v} for u, v in zip(first.tolist(), prints.tolist()) if u != v])
+        return pa.array(found, pa.list_(pa.struct({"u": pa.int64(), "v": pa.int64()})))
+
+    return links
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, compared: int = COMPARED) -> DataFrame:
     """Links (u, v) that connect the distinct fingerprints in column ``print`` like all pairs within ``max_bits``.
 
-    ``max_bits`` is even, 2r. The masked fingerprints retrieve the candidates.
-    Two of them within 2r bits share a point within r bits of both, and all
-    that share such a point lie within 2r bits of each other. So each point
-    links its fingerprints to the smallest, without going through pairs, and
-    no point has more of them than there are ways to change up to r bits.
+    Fingerprints that agree under a mask form a group. Groups of up to
+    ``compared`` are compared within a task and each fingerprint is linked to
+    the first of its component. Larger ones are split by finer masks. Each
+    time fewer bits stay open, at first less than half of them, and n open
+    bits allow no more than 2**n fingerprints, so a few rounds suffice for any
+    input.
     """
-    if max_bits % 2:
-        raise ValueError("max_bits must be even")
-    masks = F.array(*[F.struct(F.lit(n).alias("mask"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("key")) for n, m in enumerate(covering_masks(max_bits))])
-    keyed = prints.select("print", F.inline(masks))
-    shared = keyed.groupBy("mask", "key").count().where("count > 1").select("mask", "key")
-    candidates = stored(keyed.join(shared, ["mask", "key"], "left_semi").select("print").distinct(), "simhash-candidates")
-    flips = [0]
-    for _ in range(max_bits // 2):
-        flips = sorted({flip ^ change for flip in flips for change in (0, *(1 << bit for bit in range(BITS)))})
-    points = F.explode(F.transform(F.array(*[F.lit(_signed(flip)) for flip in flips]), lambda flip: F.col("print").bitwiseXOR(flip)))
-    near = candidates.select("print", points.alias("point")).groupBy("point").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
-    return near.select(F.array_min("prints").alias("u"), F.explode("prints").alias("v")).where("u <> v").distinct()
+    if compared < 1 << max_bits:
+        raise ValueError("finer masks cannot split groups into parts this small")
+    left, masks, links = prints.select("print", F.lit(0).alias("mask")), [0], []
+    while not links or not left.isEmpty():
+        finer = [finer_masks(mask, max_bits) for mask in masks]
+        width, masks = len(finer[0]), [mask for some in finer for mask in some]
+        known = F.lit([_signed(mask) for mask in masks])
+        numbers = F.explode(F.sequence(F.col("mask") * width, F.col("mask") * width + width - 1))
+        keyed = left.select("print", numbers.alias("mask")).withColumn("key", F.col("print").bitwiseAND(F.get(known, F.col("mask"))))
+        shared = keyed.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1")
+        grouped = stored(keyed.join(shared, ["mask", "key"]), "simhash-groups")
+        small = grouped.where(F.col("size") <= compared).groupBy("mask", "key").agg(F.collect_list("print").alias("prints"))
+        links.append(small.select(F.inline(_linked(max_bits)("prints"))))
+        left = grouped.where(F.col("size") > compared).select("print", "mask")
+    return reduce(DataFrame.union, links).distinct()
 
 
 def near_duplicates(

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from emberwatch.llm.components import connected_components
-from emberwatch.llm.simhash import BITS, covering_masks, fingerprint_text, keep_one_per_group, link_fingerprints, near_duplicates
+from emberwatch.llm.simhash import BITS, covering_masks, fingerprint_text, finer_masks, keep_one_per_group, link_fingerprints, near_duplicates
 
 
 def plain_groups(links):
@@ -56,13 +56,32 @@ def test_links_connect_like_all_pairs(spark):
     for _ in range(30):
         centre = dice.getrandbits(64)
         prints |= {centre ^ sum(1 << bit for bit in dice.sample(range(BITS), dice.randrange(5))) for _ in range(12)}
+    assert_linked_like_all_pairs(spark, prints, 2)
+
+
+def assert_linked_like_all_pairs(spark, prints, max_bits, **options):
     signed = {p - (1 << 64) if p >> 63 else p for p in prints}
-    pairs = [(a, b) for a, b in itertools.combinations(sorted(signed), 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= 2]
-    table = spark.createDataFrame([(p,) for p in signed], "print long")
-    links = link_fingerprints(table).collect()
+    pairs = [(a, b) for a, b in itertools.combinations(sorted(signed), 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits]
+    links = link_fingerprints(spark.createDataFrame([(p,) for p in signed], "print long"), max_bits, **options).collect()
+    assert {node for link in links for node in link} <= signed
     assert as_partition(plain_groups(links).items()) == as_partition(plain_groups(pairs).items())
 
 
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_crowded_groups_are_split_by_finer_masks(spark, max_bits):
+    dice = random.Random(max_bits)
+    open_bits = [dice.sample(range(BITS), 12), range(BITS)]
+    prints = {sum(1 << bit for bit in dice.sample(list(bits), dice.randrange(6))) for bits in open_bits for _ in range(700)}
+    assert_linked_like_all_pairs(spark, prints, max_bits, compared=16)
+
+
+def test_finer_masks_leave_ever_fewer_bits_open():
+    masks = {0}
+    for most in (28, 12, 6, 4):
+        masks = {finer for mask in masks for finer in finer_masks(mask, 2)}
+        assert max(BITS - mask.bit_count() for mask in masks) <= most
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 100)] + [(5000, 5000), (None, 3), (7, None), (2, 1)]
     found = connected_components(spark.createDataFrame(links, "u long, v long")).collect()
