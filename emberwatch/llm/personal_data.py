@@ -138,16 +138,19 @@ def find_personal_data(text: str | None) -> list[dict]:
     stands beside a plain span that it overlaps, as its digits may pass for a
     card; the other further kinds overlap no other span. A null text has none.
     """
+    text = text or ""
     spans: list[tuple[int, int, int, str, float]] = []
+    covered = bytearray(len(text))  # 1 where a span lies
     for rank, kind in enumerate(PLAIN_KINDS + FURTHER_KINDS):
-        for start, end in kind.propose(text or ""):
+        for start, end in kind.propose(text):
             if not kind.confirm(text[start:end]):
                 continue
             near = f"{text[max(0, start - CONTEXT_BEFORE) : start]} {text[end : end + CONTEXT_AFTER]}"
             score = kind.score + CONTEXT_BONUS * bool(kind.context.search(near))
-            if score < THRESHOLD or rank > len(PLAIN_KINDS) and any(start < s[2] and s[0] < end for s in spans):
+            if score < THRESHOLD or rank > len(PLAIN_KINDS) and covered.find(1, start, end) >= 0:
                 continue
             spans.append((start, rank, end, kind.name, score))
+            covered[start:end] = b"\1" * (end - start)
     return [{"kind": kind, "start": start, "end": end, "score": score} for start, _, end, kind, score in sorted(spans)]
 
 

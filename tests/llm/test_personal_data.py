@@ -57,6 +57,11 @@ def test_long_runs_take_linear_time():
         find_personal_data(run)
 
 
+def test_long_lists_take_linear_time():
+    found = find_personal_data("tel 555-123-4567, " * 60_000)  # made up
+    assert len(found) == 60_000 and all(a["end"] <= b["start"] for a, b in zip(found, found[1:]))
+
+
 def test_column_and_redaction(spark):
     rows = [(1, "é mail me@example.org, é"), (2, None), (3, ""), (3, "+1 (555) 010-9999")]
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id int, text string, kind string")
