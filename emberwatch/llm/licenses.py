@@ -144,16 +144,18 @@ def stated_names(words: list[bytes]) -> Iterator[tuple[str, int, int]]:
             first, place = last + 1, end + 1
 
 
-def find_notices(texts: list[str | None], index: NoticeIndex) -> list[list[dict]]:
-    """Per text its notices in order: license, first and last word, share of the notice's shingles found.
+def find_notices(texts: list[str | None], index: NoticeIndex) -> list[dict[str, list[dict]]]:
+    """Per text its ``notices`` and the licences ``named`` in sentences, both in order.
 
-    Where matches overlap, the fullest stays. A licence named without its
-    version has the name of its family, such as GPL.
+    A notice has license, first and last word, and the share of its shingles
+    found; a named licence the same without the share. Where matches overlap,
+    the fullest stays. A licence named without its version has the name of its
+    family, such as GPL.
     """
     split = [normalised_words(text) for text in texts]
     words = [word for text in split for word in text]
     ends = np.cumsum([len(text) for text in split])
-    matches = [[(4 - last + first, -1.0, first, last, name) for name, first, last in stated_names(text)] for text in split]
+    matches = [[(4 - last + first, -1.0, first, last, name, True) for name, first, last in stated_names(text)] for text in split]
     for number, start in index.candidates(shingle_hashes(words)) if index.notices else ():
         name, length, wanted = index.notices[number]
         row = int(np.searchsorted(ends, start + length // 2, "right"))
@@ -168,26 +170,32 @@ def find_notices(texts: list[str | None], index: NoticeIndex) -> list[list[dict]
         first, last = first + hits[0], first + hits[-1] + SHINGLE_WORDS - 1
         passage = b" %b " % b" ".join(split[row][first : last + 1])
         if all(f" {telling} ".encode() in passage for telling in TELLING.get(name, ())):
-            matches[row].append((-found, -found / len(wanted), first, last, name))
+            matches[row].append((-found, -found / len(wanted), first, last, name, False))
     return [_best(found) for found in matches]
 
 
-def _best(found: list[tuple[int, float, int, int, str]]) -> list[dict]:
+def _best(found: list[tuple[int, float, int, int, str, bool]]) -> dict[str, list[dict]]:
     """Drop matches that overlap a fuller one: at all if of one licence, by half of the shorter if not, as neighbours may share a phrase."""
-    kept: list[dict] = []
-    for _, share, first, last, name in sorted(set(found)):
+    kept: dict[str, list[dict]] = {"notices": [], "named": []}
+    placed: dict[int, list[dict]] = defaultdict(list)  # by blocks of 64 words
+    for _, share, first, last, name, stated in sorted(set(found)):
+        blocks = range(first >> 6, (last >> 6) + 1)
         shared = lambda k: min(last, k["last"]) - max(first, k["first"]) + 1
         shorter = lambda k: min(last - first, k["last"] - k["first"]) + 1
-        if not any(shared(k) > (0 if k["license"] == name else shorter(k) / 2) for k in kept):
-            kept.append({"license": name, "first": first, "last": last, "share": -share})
-    return sorted(kept, key=lambda k: (k["first"], k["license"]))
+        if not any(shared(k) > (0 if k["license"] == name else shorter(k) / 2) for block in blocks for k in placed[block]):
+            match = {"license": name, "first": first, "last": last}
+            kept["named" if stated else "notices"].append(match if stated else match | {"share": -share})
+            for block in blocks:
+                placed[block].append(match)
+    return {column: sorted(matches, key=lambda k: (k["first"], k["license"])) for column, matches in kept.items()}
 
 
-FOUND = pa.list_(pa.struct({"license": pa.string(), "first": pa.int64(), "last": pa.int64(), "share": pa.float64()}))
+PLACE = {"license": pa.string(), "first": pa.int64(), "last": pa.int64()}
+FOUND = pa.struct({"notices": pa.list_(pa.struct(PLACE | {"share": pa.float64()})), "named": pa.list_(pa.struct(PLACE))})
 
 
 def license_notices(text_col: str = "text", notices: Mapping[str, str] = NOTICES) -> Column:
-    """Column with the licence notices of every text, as ``find_notices`` gives them; a null text has none.
+    """Column with the notices of every text and the licences it names, as ``find_notices`` gives them; a null text has none.
 
     The keys of ``notices`` are licence names; what follows a slash tells
     several notices of one licence apart and is left out of the result.
@@ -196,7 +204,7 @@ def license_notices(text_col: str = "text", notices: Mapping[str, str] = NOTICES
     index.places = {at: dict(places) for at, places in index.places.items()}
     index.notices = [(name.partition("/")[0], *rest) for name, *rest in index.notices]
 
-    @F.arrow_udf("array<struct<license string, first bigint, last bigint, share double>>")
+    @F.arrow_udf("notices array<struct<license string, first bigint, last bigint, share double>>, named array<struct<license string, first bigint, last bigint>>")
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([found for part in slices(texts, 1 << 20) for found in find_notices(part.to_pylist(), index)], FOUND)
 

@@ -94,10 +94,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document states, with the place of each notice."""
-    found = table(spark, data_dir, "documents").select("doc_id", licenses.license_notices().alias("notices"))
-    names = F.array_sort(F.array_distinct(F.col("notices.license")))
-    return found.select("doc_id", F.size("notices").cast("bigint").alias("n_notices"), names.alias("licenses"), "notices")
+    """The licences that each document states, with the place of each notice, and apart from these the licences that sentences name."""
+    found = table(spark, data_dir, "documents").select("doc_id", licenses.license_notices().alias("found")).select("doc_id", "found.*")
+    names = F.array_sort(F.array_union("notices.license", "named.license"))
+    return found.select("doc_id", F.size("notices").cast("bigint").alias("n_notices"), names.alias("licenses"), "notices", "named")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,15 +59,17 @@ def test_notices_are_found_and_placed(spark):
             rows.append((name, f"{filler()} {' '.join(words)} {filler()}"))
     rows += [("none", text) for text in (None, "", filler(), "released under the old tree", " ".join(NOTICES["MIT"].split()[:40]))]
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "name string, text string, license string")
-    for row in docs.withColumn("notices", license_notices()).collect():
-        assert (row.name in {n.license for n in row.notices}) if row.name != "none" else not row.notices, row
+    for row in docs.withColumn("found", license_notices()).collect():
+        names = {n.license for n in row.found.notices + row.found.named}
+        assert row.name in names if row.name != "none" else not names, row
     assert docs.limit(0).select(license_notices()).count() == 0
 
 
 def test_each_notice_is_taken_for_its_own_licence():
     index = NoticeIndex(NOTICES)
     for name, notice in NOTICES.items():
-        assert [found["license"] for found in find_notices([f"some words {notice} more words"], index)[0]] == [name]
+        found = find_notices([f"some words {notice} more words"], index)[0]
+        assert ([notice["license"] for notice in found["notices"]], found["named"]) == ([name], [])
 
 
 @pytest.mark.parametrize(
@@ -95,7 +97,7 @@ def test_each_notice_is_taken_for_its_own_licence():
     ],
 )
 def test_sentences_that_name_a_licence(text, names):
-    found = find_notices([text], NoticeIndex(NOTICES))[0]
+    found = find_notices([text], NoticeIndex({}))[0]["named"]
     assert [notice["license"] for notice in found] == names
     assert not text.startswith("This work") or found[0]["first"] == 0
 
