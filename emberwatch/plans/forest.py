@@ -8,17 +8,21 @@ rows, and regions are the connected components of that graph, found by
 alternating large-star and small-star rounds with the edges checkpointed
 each round.
 Nothing collects a region into one task: every output is one row per run or
-per piece, and region totals are aggregates.
+per piece, and region totals are aggregates. Shapes are intersected within
+map tiles or squares.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberwatch.functions.geometry import utm_columns
+from emberwatch.functions.geometry import utm_columns, utm_inverse_columns
+from emberwatch.functions.overlay import box_edges, centroid, intersect, join_rings, merged_edges, ring_edges, signed_area
 from emberwatch.operators.ordering import number_rows
 from emberwatch.operators.outlines import trace_outlines
 from emberwatch.operators.timeseries import interpolate_daily
@@ -158,91 +162,73 @@ def forest_region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- polygon clipping ------------------------------------------------------------------
 
+RINGS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
+TILE = 64  # pixels on each side of the tiles in which forests and districts are intersected
 
-def clip_ring(ring: np.ndarray, xmin: float, ymin: float, xmax: float, ymax: float) -> np.ndarray:
-    """Sutherland-Hodgman clip of a ring (n x 2, closed or open) to an axis-aligned rectangle."""
-    pts = ring[:-1] if len(ring) > 1 and np.allclose(ring[0], ring[-1]) else ring
-    for axis, bound, keep_low in ((0, xmin, False), (0, xmax, True), (1, ymin, False), (1, ymax, True)):
-        if len(pts) == 0:
-            break
-        out = []
-        for i in range(len(pts)):
-            cur, prev = pts[i], pts[i - 1]
-            cur_in = cur[axis] <= bound if keep_low else cur[axis] >= bound
-            prev_in = prev[axis] <= bound if keep_low else prev[axis] >= bound
-            if cur_in != prev_in:
-                t = (bound - prev[axis]) / (cur[axis] - prev[axis])
-                out.append(prev + t * (cur - prev))
-            if cur_in:
-                out.append(cur)
-        pts = np.array(out) if out else np.zeros((0, 2))
-    return pts
-
-
-def ring_area(pts: np.ndarray) -> float:
-    if len(pts) < 3:
-        return 0.0
-    x, y = pts[:, 0], pts[:, 1]
-    return 0.5 * abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1)))
 
+def region_pixels(regions: DataFrame) -> DataFrame:
+    """One row per forest pixel with its region and the region's size."""
+    return regions.select("region_id", "region_pixels", "row", F.explode(F.sequence("c0", "c1")).alias("col"))
 
-def clip_forest(regions: DataFrame, zones: DataFrame) -> DataFrame:
-    """Intersection pieces of forest run rectangles with district polygon parts, both sides' attributes kept.
 
-    Candidate pairs come from the zone tile index (run centres' tiles and
-    box overlap); the exact clip of each district part (shell minus holes) to
-    the run rectangle runs in ``mapInPandas`` on Arrow batches.
-    """
-    parts = zones.select(
-        F.col("district"), "part", "rings", F.col("xmin").alias("zx0"), F.col("ymin").alias("zy0"),
-        F.col("xmax").alias("zx1"), F.col("ymax").alias("zy1"),
-    )
-    runs = regions.select("region_id", "run_id", "xmin", "ymin", "xmax", "ymax")
-    tile = 0.1
+def as_rings(edges: np.ndarray) -> list[list[dict]]:
+    return [[{"x": x, "y": y} for x, y in ring] for ring in join_rings(edges)]
 
-    def tiles(df, x0, y0, x1, y1):
-        return df.withColumn("_tx", F.explode(F.sequence(F.floor(F.col(x0) / tile), F.floor(F.col(x1) / tile)))).withColumn(
-            "_ty", F.explode(F.sequence(F.floor(F.col(y0) / tile), F.floor(F.col(y1) / tile)))
-        )
 
-    # Each overlapping pair meets in every tile both boxes touch; it is kept in
-    # the lowest of them only, so no pair repeats.
-    lowest_x = F.greatest(F.floor(F.col("xmin") / tile), F.floor(F.col("zx0") / tile))
-    lowest_y = F.greatest(F.floor(F.col("ymin") / tile), F.floor(F.col("zy0") / tile))
-    pairs = (
-        tiles(runs, "xmin", "ymin", "xmax", "ymax")
-        .join(tiles(parts, "zx0", "zy0", "zx1", "zy1"), ["_tx", "_ty"])
-        .where(
-            (F.col("xmin") <= F.col("zx1")) & (F.col("zx0") <= F.col("xmax"))
-            & (F.col("ymin") <= F.col("zy1")) & (F.col("zy0") <= F.col("ymax"))
-            & (F.col("_tx") == lowest_x) & (F.col("_ty") == lowest_y)
-        )
-        .drop("_tx", "_ty")
-    )
+def _tile_box(tile_row: int, tile_col: int, margin: float = 0.5) -> np.ndarray:
+    """The tile and half a pixel around it, so that its border never runs along that of a pixel."""
+    west, north = X0 + STEP * (TILE * tile_col - margin), Y0 - STEP * (TILE * tile_row - margin)
+    side = STEP * (TILE + 2 * margin)
+    return box_edges(west, north - side, west + side, north)
 
-    def clip(batches):
-        for pdf in batches:
-            areas = []
-            for rings, x0, y0, x1, y1 in zip(pdf["rings"], pdf["xmin"], pdf["ymin"], pdf["xmax"], pdf["ymax"]):
-                total = 0.0
-                for i, ring in enumerate(rings):
-                    pts = np.array([[p["x"], p["y"]] for p in ring], dtype=float)
-                    a = ring_area(clip_ring(pts, x0, y0, x1, y1))
-                    total += a if i == 0 else -a
-                areas.append(total)
-            out = pdf.drop(columns=["rings"])
-            out["area_deg2"] = areas
-            yield out
-
-    schema = (
-        "region_id bigint, run_id bigint, xmin double, ymin double, xmax double, ymax double, district string, "
-        "part int, zx0 double, zy0 double, zx1 double, zy1 double, area_deg2 double"
-    )
-    return (
-        pairs.mapInPandas(clip, schema)
-        .where(F.col("area_deg2") > 0)
-        .select("region_id", "run_id", "district", "part", "xmin", "ymin", "xmax", "ymax", "area_deg2")
+
+def within_tile(rings_col: str, row_col: str, col_col: str) -> Column:
+    """The part of each polygon in a tile, as a flat list of edges."""
+
+    @F.arrow_udf("array<double>")
+    def cut(rings: pa.Array, tile_row: pa.Array, tile_col: pa.Array) -> pa.Array:
+        polygons = ([[(p["x"], p["y"]) for p in ring] for ring in polygon] for polygon in rings.to_pylist())
+        tiles = zip(tile_row.to_pylist(), tile_col.to_pylist())
+        return pa.array([intersect(ring_edges(polygon), _tile_box(*tile)).ravel() for polygon, tile in zip(polygons, tiles)], pa.list_(pa.float64()))
+
+    return cut(rings_col, row_col, col_col)
+
+
+def pixels_within(pixels_col: str, edges_col: str) -> Column:
+    """What a region's pixels and a district share within one tile."""
+
+    @F.arrow_udf("area_deg2 double, rings array<array<struct<x double, y double>>>")
+    def cut(pixels: pa.Array, edges: pa.Array) -> pa.Array:
+        pieces = []
+        for group, district in zip(pixels, edges):
+            row, col = (np.array(group.values.field(name)) for name in ("row", "col"))
+            west, east, north, south = X0 + STEP * col, X0 + STEP * (col + 1), Y0 - STEP * row, Y0 - STEP * (row + 1)
+            cells = np.stack([west, south, east, south, east, north, west, north], axis=1).reshape(-1, 4, 2)
+            shared = intersect(merged_edges(cells), np.array(district.values).reshape(-1, 4))
+            pieces.append({"area_deg2": signed_area(shared), "rings": as_rings(shared)})
+        return pa.array(pieces, pa.struct({"area_deg2": pa.float64(), "rings": RINGS}))
+
+    return cut(pixels_col, edges_col)
+
+
+def clip_forest(regions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Intersection of forest regions with district polygons, both sides' attributes kept.
+
+    One row per region, district part and tile of 64 x 64 pixels, with the
+    rings of what they share there: shells counter-clockwise, holes clockwise.
+    Each district is cut into tiles once, so the work on a forest never
+    depends on how long the district's border is, and no region or district
+    comes together in one task.
+    """
+    tile = {"tile_row": F.floor(F.col("row") / TILE), "tile_col": F.floor(F.col("col") / TILE)}
+    forests = region_pixels(regions).groupBy("region_id", "region_pixels", *[place.alias(name) for name, place in tile.items()]).agg(
+        F.collect_list(F.struct("row", "col")).alias("pixels")
     )
+    span = lambda low, high: F.explode(F.sequence(F.floor(low / (STEP * TILE)), F.floor(high / (STEP * TILE))))
+    tiled = zones.withColumn("tile_row", span(Y0 - F.col("ymax"), Y0 - F.col("ymin"))).withColumn("tile_col", span(F.col("xmin") - X0, F.col("xmax") - X0))
+    districts = tiled.select("district", "part", "tile_row", "tile_col", within_tile("rings", "tile_row", "tile_col").alias("edges")).where(F.size("edges") > 0)
+    pieces = forests.join(districts, ["tile_row", "tile_col"]).withColumn("piece", pixels_within("pixels", "edges"))
+    return pieces.where("piece.area_deg2 > 0").select("region_id", "region_pixels", "district", "part", "tile_row", "tile_col", "piece.*")
 
 
 def clip_forest_to_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,55 +240,39 @@ def clip_forest_to_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- fishnet --------------------------------------------------------------------------
 
 
+def _within_squares(size: float) -> Callable[..., Column]:
+    @F.arrow_udf("area_m2 double, easting double, northing double, rings array<array<struct<x double, y double>>>")
+    def cut(quads: pa.Array, sx: pa.Array, sy: pa.Array) -> pa.Array:
+        pieces = []
+        for group, x, y in zip(quads, sx.to_pylist(), sy.to_pylist()):
+            cells = np.array(group.values.flatten()).reshape(-1, 4, 2)
+            shared = intersect(merged_edges(cells), box_edges(x * size, y * size, (x + 1) * size, (y + 1) * size))
+            area = signed_area(shared)
+            easting, northing = centroid(shared) if area > 0 else (None, None)
+            pieces.append({"area_m2": area, "easting": easting, "northing": northing, "rings": as_rings(shared)})
+        return pa.array(pieces, pa.struct({"area_m2": pa.float64(), "easting": pa.float64(), "northing": pa.float64(), "rings": RINGS}))
+
+    return cut
+
+
 def fishnet(regions: DataFrame, size: float = 1000.0) -> DataFrame:
     """Metric squares of ``size`` metres (UTM 43N) over the forest, one numbered cell per square and region.
 
-    Each run rectangle is projected to a quadrilateral in metres, sent to the
-    squares its box touches, and clipped to each square; the pieces of one
-    region in one square are summed into a cell.
+    Each pixel is projected and sent to the squares that it touches. There the
+    region's pixels are merged and cut to the square. A cell has the rings of
+    that shape in metres, its area and its centre of gravity.
     """
-    corners = []
-    for cx, cy in (("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax")):
-        e, n = utm_columns(cx, cy)
-        corners += [e, n]
-    quad = regions.select(
-        "region_id", "run_id",
-        F.array(*[F.struct(corners[2 * i].alias("x"), corners[2 * i + 1].alias("y")) for i in range(4)]).alias("q"),
-    )
-    xs = F.transform("q", lambda p: p["x"])
-    ys = F.transform("q", lambda p: p["y"])
-    squares = quad.withColumn("sx", F.explode(F.sequence(F.floor(F.array_min(xs) / size), F.floor(F.array_max(xs) / size)))).withColumn(
-        "sy", F.explode(F.sequence(F.floor(F.array_min(ys) / size), F.floor(F.array_max(ys) / size)))
-    )
-
-    def clip(batches):
-        for pdf in batches:
-            areas, cxs, cys = [], [], []
-            for q, sx, sy in zip(pdf["q"], pdf["sx"], pdf["sy"]):
-                pts = np.array([[p["x"], p["y"]] for p in q], dtype=float)
-                piece = clip_ring(pts, sx * size, sy * size, (sx + 1) * size, (sy + 1) * size)
-                a = ring_area(piece)
-                areas.append(a)
-                c = piece.mean(axis=0) if len(piece) else np.array([np.nan, np.nan])
-                cxs.append(float(c[0]))
-                cys.append(float(c[1]))
-            yield pd.DataFrame(
-                {"region_id": pdf["region_id"], "sx": pdf["sx"], "sy": pdf["sy"], "area_m2": areas, "cx": cxs, "cy": cys}
-            )
-
-    pieces = squares.mapInPandas(clip, "region_id bigint, sx bigint, sy bigint, area_m2 double, cx double, cy double").where(
-        F.col("area_m2") > 0
-    )
-    cells = pieces.groupBy("sx", "sy", "region_id").agg(
-        F.sum("area_m2").alias("area_m2"),
-        (F.sum(F.col("cx") * F.col("area_m2")) / F.sum("area_m2")).alias("easting"),
-        (F.sum(F.col("cy") * F.col("area_m2")) / F.sum("area_m2")).alias("northing"),
-    )
-    from emberwatch.functions.geometry import utm_inverse_columns
-
+    sides = {"_w": F.lit(X0) + STEP * F.col("col"), "_e": F.lit(X0) + STEP * (F.col("col") + 1), "_n": F.lit(Y0) - STEP * F.col("row"), "_s": F.lit(Y0) - STEP * (F.col("row") + 1)}
+    corners = [utm_columns(x, y) for x, y in (("_w", "_s"), ("_e", "_s"), ("_e", "_n"), ("_w", "_n"))]
+    quads = region_pixels(regions).withColumns(sides).select("region_id", F.array(*[place for corner in corners for place in corner]).alias("quad"))
+    along = lambda first: F.transform(F.array(*[F.lit(place) for place in range(first, 8, 2)]), lambda place: F.floor(F.get("quad", place) / size))
+    touched = lambda first: F.explode(F.sequence(F.array_min(along(first)), F.array_max(along(first))))
+    squares = quads.withColumn("sx", touched(0)).withColumn("sy", touched(1)).groupBy("sx", "sy", "region_id").agg(F.collect_list("quad").alias("quads"))
+    pieces = squares.select("sx", "sy", "region_id", _within_squares(size)("quads", "sx", "sy").alias("piece"))
+    cells = materialize(pieces.where("piece.area_m2 > 0").select("sx", "sy", "region_id", "piece.*"))
     lon, lat = utm_inverse_columns("easting", "northing")
     numbered = number_rows(cells, ["sy", "sx", "region_id"], F.col("sy"), out="cell_id")
-    return numbered.select("cell_id", "sx", "sy", "region_id", "area_m2", "easting", "northing", lon.alias("lon"), lat.alias("lat"))
+    return numbered.select("cell_id", "sx", "sy", "region_id", "area_m2", "easting", "northing", lon.alias("lon"), lat.alias("lat"), "rings")
 
 
 def fishnet_forest(spark: SparkSession, data_dir: str) -> DataFrame:
