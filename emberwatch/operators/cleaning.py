@@ -1,7 +1,7 @@
 """Projection, filtering, imputation and scaling.
 
-Global statistics (quantiles, means, deviations) are computed in one
-aggregate pass and applied as literals, so the big side is never joined or
+Global statistics are computed in one aggregate pass, quantiles in a few, and
+applied as literals, so the big side is never joined or
 shuffled to receive them. Per-key statistics are a grouped aggregate (partial
 aggregation before the shuffle, so a hot key costs one row per task) joined
 back on the key, broadcast when the key count is small.
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.functions.columns import canonical_name, nan_to_null
+from emberwatch.operators.selection import exact_percentiles
+from emberwatch.session import materialize
 
 
 def with_group_stats(df: DataFrame, by: str, stats: Mapping[str, Column]) -> DataFrame:
@@ -103,7 +105,8 @@ def column_stats(df: DataFrame, exprs: Mapping[str, object]) -> dict:
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULL with the column median (mean of the middle pair), or 0.0 if the column is all NULL."""
-    stats = column_stats(df, {c: F.median(c) for c in cols})
+    df = materialize(df)
+    stats = exact_percentiles(df, {c: (c, 0.5) for c in cols})
     return df.withColumns(
         {c: F.coalesce(F.col(c), F.lit(stats[c] if stats[c] is not None else 0.0).cast("double")) for c in cols}
     )
@@ -128,11 +131,9 @@ def auto_rescale(df: DataFrame, col: str, limit: float = 1.5, divisor: float = 1
 
 def winsorize(df: DataFrame, cols: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Clip each column to its exact global quantiles (linear interpolation between order statistics)."""
-    exprs = {}
-    for c in cols:
-        exprs[f"{c}_lo"] = F.percentile(c, lower)
-        exprs[f"{c}_hi"] = F.percentile(c, upper)
-    stats = column_stats(df, exprs)
+    df = materialize(df)
+    ends = {"lo": lower, "hi": upper}
+    stats = exact_percentiles(df, {f"{c}_{end}": (c, share) for c in cols for end, share in ends.items()})
     out = {}
     for c in cols:
         lo, hi = stats[f"{c}_lo"], stats[f"{c}_hi"]

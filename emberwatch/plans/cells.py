@@ -8,9 +8,13 @@ keeps its partitioning and never shuffles for the fan-out.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwatch.functions.columns import rint_bucket, severity_from_points, severity_points
@@ -144,17 +148,36 @@ def write_cell_tables(panel: DataFrame, features_path: str, labels_path: str) ->
 # --- splits and weights ------------------------------------------------------------
 
 
-def with_positions(panel: DataFrame) -> DataFrame:
-    """0-based position of each row in (date, grid_id) order, ranked within dates."""
-    return number_rows(panel, ["date", "grid_id"], F.col("date"))
+def days_in_order(panel: DataFrame) -> list[tuple[dt.date, int, int, int]]:
+    """Per day, in order: the date, its rows, the rows before it, and its High rows. Their number grows with the calendar only."""
+    high = F.count_if(F.col("severity_Dplus2") == 2) if "severity_Dplus2" in panel.columns else F.lit(0)
+    days = panel.groupBy("date").agg(F.count("*").alias("n"), high.alias("high")).orderBy(F.asc_nulls_last("date")).collect()
+    before = accumulate((day.n for day in days), initial=0)
+    return [(day.date, day.n, start, day.high) for day, start in zip(days, before)]
+
+
+def rank_days(panel: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The rows of the given days with their position by cell within the day, ranked in parts by the head of the cell's name."""
+    chosen = panel.where(reduce(or_, [F.col("date").eqNullSafe(F.lit(date)) for date in dates], F.lit(False)))
+    return number_rows(chosen, ["grid_id"], F.substring("grid_id", 1, 9), partition=["date"])
 
 
 def ordered_split_of(panel: DataFrame, test_frac: float = 0.2) -> DataFrame:
-    """Rows with their position and ``is_train`` for the first ``1 - test_frac`` share by (date, grid_id)."""
+    """Rows with ``is_train`` for the first ``1 - test_frac`` share by (date, grid_id).
+
+    Counts per day tell on which day the cut falls; only that day is ranked.
+    """
     panel = materialize(panel)
-    n = panel.count()
-    cut = math.floor((1.0 - test_frac) * n + 1e-9)
-    return with_positions(panel).withColumn("is_train", F.col("pos") < F.lit(cut))
+    days = days_in_order(panel)
+    cut = math.floor((1.0 - test_frac) * sum(n for _, n, _, _ in days) + 1e-9)
+    split = [(date, before) for date, n, before, _ in days if before < cut < before + n]
+    earlier = [date for date, n, before, _ in days if before + n <= cut]
+    whole = F.coalesce(F.col("date") <= F.lit(earlier[-1]), F.lit(earlier[-1] is None)) if earlier else F.lit(False)
+    if not split:
+        return panel.withColumn("is_train", whole)
+    (date, before), = split
+    ranked = rank_days(panel, [date]).withColumn("is_train", F.col("pos") < cut - before).drop("pos")
+    return panel.where(~F.col("date").eqNullSafe(F.lit(date))).withColumn("is_train", whole).unionByName(ranked)
 
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,33 +188,22 @@ def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_class_cut(panel: DataFrame, min_count: int = 500, test_frac: float = 0.2, step_frac: float = 0.02) -> DataFrame:
     """Step the cut back from 80 percent until the test rows hold ``min_count`` High rows or half remains.
 
-    High rows are counted for every candidate cut in one aggregate: a High row
-    at position p is in the test set for candidate k exactly when
-    ``cut0 - k * step <= p``.
+    High rows are counted per day; only the days on which a candidate cut
+    falls are ranked.
     """
-    spark = panel.sparkSession
     panel = materialize(panel)
-    n = panel.count()
-    cut0 = math.floor((1.0 - test_frac) * n + 1e-9)
-    half = math.floor(0.5 * n)
-    step = max(math.floor(step_frac * n), 1)
-    # candidates k = 0..k_max; the loop can only move while cut > half
-    k_max = 0
-    while cut0 - k_max * step > half:
-        k_max += 1
-    pos = with_positions(panel).where(F.col("severity_Dplus2") == 2)
-    first_k = F.greatest(F.lit(0), F.ceil((F.lit(cut0) - F.col("pos")) / F.lit(step))).cast("bigint")
-    per_k = pos.groupBy(first_k.alias("k")).agg(F.count(F.lit(1)).alias("c"))
-    ks = spark.range(0, k_max + 1).withColumnRenamed("id", "k")
-    table = (
-        ks.join(per_k, "k", "left")
-        .withColumn("test_high", F.sum(F.coalesce("c", F.lit(0))).over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("cut", F.lit(cut0) - F.col("k") * F.lit(step))
-        .where((F.col("test_high") >= min_count) | (F.col("cut") <= half) | (F.col("k") == k_max))
-    )
-    return table.orderBy("k").limit(1).select(
-        F.lit(n).cast("bigint").alias("n"), F.col("cut").cast("bigint"), F.col("test_high").cast("bigint")
-    )
+    days = days_in_order(panel)
+    n = sum(size for _, size, _, _ in days)
+    half, step = math.floor(0.5 * n), max(math.floor(step_frac * n), 1)
+    cuts = [math.floor((1.0 - test_frac) * n + 1e-9)]
+    while cuts[-1] > half:
+        cuts.append(cuts[-1] - step)
+    places = [next(((date, cut - before) for date, size, before, _ in days if before <= cut < before + size), (None, 0)) for cut in cuts]
+    ranked = rank_days(panel, list({date for date, _ in places})).where(F.col("severity_Dplus2") == 2)
+    within = ranked.agg(*[F.count_if(F.col("date").eqNullSafe(F.lit(date)) & (F.col("pos") >= place)) for date, place in places]).first()
+    highs = [same_day + sum(high for _, _, before, high in days if before > cut) for cut, same_day in zip(cuts, within)]
+    cut, high = next((found for found in zip(cuts, highs) if found[1] >= min_count), (cuts[-1], highs[-1]))
+    return panel.sparkSession.createDataFrame([(n, cut, high)], "n bigint, cut bigint, test_high bigint")
 
 
 def min_class_split(spark: SparkSession, data_dir: str) -> DataFrame:

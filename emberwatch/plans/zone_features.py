@@ -7,6 +7,8 @@ date, so the panel is exchanged once by district and the windows share it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ CLIPPED = ["rainfall", "thermal_count", "temperature", "wind"]
 
 def winsorize_zone_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainfall, fire count, temperature and wind clipped to their global 1st and 99th percentiles."""
-    return cleaning.winsorize(materialize(zp.fuse_zone_panel(spark, data_dir)), CLIPPED).select(
+    return cleaning.winsorize(zp.fuse_zone_panel(spark, data_dir), CLIPPED).select(
         KEY, ORDER, "rainfall", "thermal_count", "temperature", "wind", "ndvi"
     )
 
@@ -183,7 +185,7 @@ def training_matrix(
         }
     )
     # steps 3-5: two global statistics passes read a materialized panel
-    out = cleaning.winsorize(materialize(out), CLIPPED)
+    out = cleaning.winsorize(out, CLIPPED)
     out = cleaning.zscore(out, NORM_ORDER, by=KEY)
     out = cleaning.standard_scale(materialize(out), STEP5_SCALED)
     # step 6
@@ -197,32 +199,41 @@ def training_matrix(
     return inject_placeholders(matrix, expected_districts)
 
 
-def inject_placeholders(matrix: DataFrame, expected: DataFrame, n: int = 14) -> DataFrame:
-    """Copy a donor district's last ``n`` rows for each district absent from the matrix.
+def inject_placeholders(
+    rows: DataFrame, expected: DataFrame, n: int = 14, donor: str | None = None, zeroed: Sequence[str] = ("surge_label", *MEASURES, *STEP5_SCALED)
+) -> DataFrame:
+    """Copy a donor district's last ``n`` rows for each expected district without any.
 
-    The copies carry a zero label, zeroed raw measures and scaled features,
-    and ``is_placeholder = true`` so they are never mistaken for real rows.
+    The copies carry zeros in the columns ``zeroed`` and ``is_placeholder =
+    true`` so they are never mistaken for real rows. The donor is the first
+    district by name unless another is given.
     """
-    from pyspark.sql import Window
-
+    rows = materialize(rows)
     # District names are few (one per boundary polygon), so they travel as literals.
-    missing = [r[0] for r in expected.select(KEY).subtract(matrix.select(KEY).distinct()).collect()]
-    donor = matrix.agg(F.min(KEY)).first()[0]
+    missing = [r[0] for r in expected.select(KEY).subtract(rows.select(KEY)).collect()]
+    donor = donor or rows.agg(F.min(KEY)).first()[0]
+    marked = rows.withColumn("is_placeholder", F.lit(False))
     if not missing or donor is None:
-        return matrix.withColumn("is_placeholder", F.lit(False))
-    tail = (
-        matrix.where(F.col(KEY) == F.lit(donor))
-        .withColumn("_rk", F.row_number().over(Window.partitionBy(KEY).orderBy(F.col(ORDER).desc())))
-        .where(F.col("_rk") <= n)
-        .drop("_rk")
-    )
-    zeroed = ["surge_label", "temperature", "rainfall", "wind", "ndvi", "thermal_count"] + STEP5_SCALED
+        return marked
+    tail = rows.where(F.col(KEY) == F.lit(donor)).orderBy(F.desc(ORDER)).limit(n)
     copies = tail.withColumn(KEY, F.explode(F.array(*[F.lit(m) for m in missing]))).withColumns(
-        {c: F.lit(0).cast(matrix.schema[c].dataType) for c in zeroed}
+        {c: F.lit(0).cast(rows.schema[c].dataType) for c in zeroed}
     )
-    return matrix.withColumn("is_placeholder", F.lit(False)).unionByName(
-        copies.select(*MATRIX_COLUMNS).withColumn("is_placeholder", F.lit(True))
+    return marked.unionByName(copies.withColumn("is_placeholder", F.lit(True)))
+
+
+def complete_panel(panel: DataFrame, surge: DataFrame, zones: DataFrame, donor: str | None = None) -> DataFrame:
+    """Complete panel rows with their surge label, and placeholders for districts of ``zones`` that have none."""
+    labelled = panel.select(KEY, ORDER, *MEASURES).join(surge.select(KEY, ORDER, "surge_label"), [KEY, ORDER], "left")
+    rows = labelled.na.drop(subset=MEASURES).withColumns(
+        {"thermal_count": F.col("thermal_count").cast("double"), "surge_label": F.coalesce("surge_label", F.lit(0)).cast("int")}
     )
+    return inject_placeholders(rows, zones, donor=donor, zeroed=["surge_label", *MEASURES])
+
+
+def complete_zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district panel ready for models, with rows for every district: those that lack a whole source get marked placeholders."""
+    return complete_panel(zp.fuse_zone_panel(spark, data_dir), zp.zone_fire_surge(spark, data_dir), Tables(spark, data_dir).zones)
 
 
 def zone_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

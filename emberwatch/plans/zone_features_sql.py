@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the district feature jobs."""
 
-from emberwatch.plans.zone_panel_sql import FIRE_COUNTS_CTE, FUSED_CTE
+from emberwatch.plans.zone_panel_sql import FIRE_COUNTS_CTE, FUSE_ZONE_PANEL_SQL, FUSED_CTE, ZONE_FIRE_SURGE_SQL
 
 W = "OVER (PARTITION BY district ORDER BY date"
 
@@ -162,3 +162,18 @@ win AS (
 )
 SELECT w.district, w.x FROM win w JOIN active a ON a.district = w.district WHERE w.k = 14
 """
+
+COMPLETE_ZONE_PANEL_SQL = f"""
+WITH fused AS ({FUSE_ZONE_PANEL_SQL}), surge AS ({ZONE_FIRE_SURGE_SQL}),
+kept AS (
+  SELECT f.district, f.date, temperature, rainfall, wind, ndvi, CAST(f.thermal_count AS DOUBLE) AS thermal_count,
+         CAST(coalesce(s.surge_label, 0) AS INT) AS surge_label, false AS is_placeholder
+  FROM fused f LEFT JOIN surge s ON f.district = s.district AND f.date = s.date
+  WHERE temperature IS NOT NULL AND rainfall IS NOT NULL AND wind IS NOT NULL AND ndvi IS NOT NULL AND f.thermal_count IS NOT NULL
+),
+days AS (SELECT date FROM kept WHERE district = (SELECT min(district) FROM kept) ORDER BY date DESC LIMIT 14),
+absent AS (SELECT DISTINCT district FROM zones WHERE district NOT IN (SELECT district FROM kept))
+SELECT * FROM kept
+UNION ALL
+SELECT district, date, 0.0, 0.0, 0.0, 0.0, 0.0, 0, true FROM absent, days
+"""

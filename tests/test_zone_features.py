@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from emberwatch.plans import scores, scores_sql, zone_features, zone_features_sql
@@ -33,6 +35,7 @@ CASES = [
     (scores, "zone_trend", scores_sql.ZONE_TREND_SQL),
     (scores, "zone_risk_layer", scores_sql.ZONE_RISK_LAYER_SQL),
     (scores, "top_drivers", scores_sql.TOP_DRIVERS_SQL),
+    (zone_features, "complete_zone_panel", zone_features_sql.COMPLETE_ZONE_PANEL_SQL),
     (zone_features, "latest_zone_sequences", zone_features_sql.LATEST_ZONE_SEQUENCES_SQL),
 ]
 
@@ -68,3 +71,16 @@ def test_worked_examples(spark):
     nd = nd.withColumn("d", F.to_date("d"))
     got = [round(r["v"], 9) for r in ts.interpolate_daily(nd, "k", "d", "v").orderBy("d").collect()]
     assert got == [0.2, 0.3, 0.4, 0.5, 0.6]
+
+
+def test_districts_without_a_source_get_placeholders(spark):
+    """B has no vegetation, C no rows at all; A has twenty days, one of them incomplete."""
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [("A", day(n), 30.0, 1.0, 2.0, None if n == 20 else 0.5, 3) for n in range(1, 21)] + [("B", day(1), 30.0, 1.0, 2.0, None, 3)]
+    panel = spark.createDataFrame(rows, "district string, date date, temperature double, rainfall double, wind double, ndvi double, thermal_count int")
+    surge = spark.createDataFrame([("A", day(2), 1)], "district string, date date, surge_label int")
+    zones = spark.createDataFrame([("A", 0), ("B", 0), ("C", 0), ("C", 1)], "district string, part int")
+    found = sorted(map(tuple, zone_features.complete_panel(panel, surge, zones).collect()))
+    real = [("A", day(n), 30.0, 1.0, 2.0, 0.5, 3.0, int(n == 2), False) for n in range(1, 20)]
+    assert found == real + [(name, day(n), 0.0, 0.0, 0.0, 0.0, 0.0, 0, True) for name in "BC" for n in range(6, 20)]
+    assert zone_features.complete_panel(panel.limit(0), surge, zones).count() == 0
