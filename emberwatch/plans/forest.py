@@ -286,8 +286,10 @@ def fishnet_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_pixels(cells: DataFrame, pixels: DataFrame, width: float = 0.05) -> DataFrame:
     """The pixel nearest to each cell centre in degrees, on ties the southernmost, then westernmost.
 
+    Distances are worked out on decimals, so pixels equally far are ties.
+
     Cells look for pixels in their own and the eight adjoining buckets. A
-    pixel no farther than the bucket width is surely the nearest; cells
+    pixel closer than the bucket width is surely the nearest; cells
     without one try again with buckets twice as wide, until all have theirs.
     Without pixels the result is empty.
     """
@@ -305,11 +307,11 @@ def nearest_pixels(cells: DataFrame, pixels: DataFrame, width: float = 0.05) ->
             (F.floor(F.col("longitude") / width) + F.col("_j")).alias("_x"),
         )
         placed = left.withColumns({"_y": F.floor(F.col("lat") / width), "_x": F.floor(F.col("lon") / width)})
-        distance = F.hypot(F.col("lat") - F.col("latitude"), F.col("lon") - F.col("longitude"))
+        north, east = (F.col(a).cast("decimal(14,10)") - F.col(b).cast("decimal(14,10)") for a, b in (("lat", "latitude"), ("lon", "longitude")))
         nearest = placed.join(spread, ["_y", "_x"]).groupBy("cell_id").agg(
-            F.min(F.struct(distance.alias("d"), "latitude", "longitude")).alias("p")
+            F.min(F.struct((north * north + east * east).alias("d2"), "latitude", "longitude")).alias("p")
         )
-        settled = materialize(nearest.where(F.col("p.d") <= width).select("cell_id", "p.latitude", "p.longitude"))
+        settled = materialize(nearest.where(F.col("p.d2") < width * width).select("cell_id", "p.latitude", "p.longitude"))
         found = found.unionByName(settled)
         left = materialize(left.join(settled, "cell_id", "left_anti"))
         width *= 2

@@ -16,6 +16,9 @@ from emberwatch.functions.columns import relative_humidity
 from emberwatch.operators.cleaning import filter_bbox
 from emberwatch.operators.spatial import match_points_to_boxes, match_points_to_zones
 from emberwatch.plans.common import PERIOD_END, PERIOD_START, to_date
+from emberwatch.plans.zone_panel import pending_days
+from emberwatch.session import materialize, store_path
+from emberwatch.sources.sinks import path_exists
 from emberwatch.sources.tables import Tables
 
 PIXEL = ["latitude", "longitude"]
@@ -94,6 +97,41 @@ def zone_climate_from_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_climate_by_box(t.weather_hourly, t.zones)
 
 
+def backfill_climate(climate: DataFrame, zones: DataFrame, hourly: DataFrame, path: str) -> DataFrame:
+    """Append district-days that the climate panel lacks to its stored copy, and return all rows so appended.
+
+    The copy at ``path`` has two parts: ``origin=landed``, written once from
+    ``climate``, and ``origin=computed``. Each run reads both back and works
+    out only what neither holds, from the hours of the days concerned; so a
+    run after a stop halfway goes on where that one ended, and one with nothing
+    left to do appends nothing. Days without weather stay pending.
+    """
+    spark = climate.sparkSession
+    landed, computed = f"{path}/origin=landed", f"{path}/origin=computed"
+    columns = ["date", "district", *RAW_NAMES.values()]
+    if not path_exists(spark, f"{landed}/_SUCCESS"):
+        climate.write.mode("overwrite").parquet(landed)
+    schema = zone_climate_by_box(hourly, zones).select(*columns).schema
+    if not path_exists(spark, computed):
+        spark.createDataFrame([], schema).write.parquet(computed)
+    done = spark.read.schema(schema).parquet(computed)
+    pending = pending_days(zones, spark.read.schema(climate.schema).parquet(landed)).join(done, ["district", "date"], "left_anti")
+    pending = materialize(pending)
+    first, last = pending.agg(F.min("date"), F.max("date")).first()
+    if first is not None:
+        hours = hourly.where((F.col("valid_time") >= F.lit(first)) & (F.col("valid_time") < F.lit(last + dt.timedelta(days=1))))
+        hours = hours.join(pending.select("date").distinct(), F.to_date("valid_time") == F.col("date"), "left_semi")
+        missing = zone_climate_by_box(hours, zones).join(pending, ["district", "date"], "left_semi")
+        missing.select(*columns).write.mode("append").parquet(computed)
+    return spark.read.schema(schema).parquet(computed)
+
+
+def backfill_zone_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume the daily climate load from the hourly cube; returns what the stored panel holds beyond the landed rows."""
+    t = Tables(spark, data_dir)
+    return backfill_climate(t.zone_climate, t.zones, t.weather_hourly, store_path(spark, data_dir, "zone-climate"))
+
+
 def regional(hourly: DataFrame, by=None) -> DataFrame:
     """Region-wide means per day: Celsius, millimetres, and wind from the mean components (absent v as 0)."""
     key = by if by is not None else F.to_date("valid_time").alias("date")

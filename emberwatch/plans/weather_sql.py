@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the weather-cube jobs."""
 
-from emberwatch.plans.zone_panel_sql import ZONE_EDGES_CTE, covers
+from emberwatch.plans.zone_panel_sql import PENDING_ZONE_DAYS_SQL, ZONE_EDGES_CTE, covers
 
 DAILY_PIXELS_CTE = """
 hourly AS (
@@ -78,3 +78,8 @@ wx AS (
 SELECT months.month, CAST(coalesce(fires.n, 0) AS BIGINT) AS fire_count, wx.temperature, wx.rainfall, wx.wind
 FROM months LEFT JOIN fires USING (month) LEFT JOIN wx USING (month)
 """
+
+BACKFILL_ZONE_CLIMATE_SQL = f"""
+WITH pending AS ({PENDING_ZONE_DAYS_SQL}), cube AS ({ZONE_CLIMATE_FROM_CUBE_SQL})
+SELECT date, district, temperature, rainfall, wind_u, wind_v FROM cube SEMI JOIN pending USING (district, date)
+"""

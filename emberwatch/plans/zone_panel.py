@@ -245,12 +245,17 @@ def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pending_days(zones: DataFrame, climate: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """District-days of the period that the climate panel has no row for."""
+    wanted = every_day(zones.select("district").distinct(), start, end)
+    done = climate.select(canonical_name("district").alias("district"), "date")
+    return wanted.join(done, ["district", "date"], "left_anti")
+
+
 def pending_zone_days(spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """District-days not yet loaded into the climate panel, for a resumable daily load."""
     t = Tables(spark, data_dir)
-    wanted = every_day(t.zones.select("district").distinct(), start, end)
-    done = t.zone_climate.select(canonical_name("district").alias("district"), "date")
-    return wanted.join(done, ["district", "date"], "left_anti")
+    return pending_days(t.zones, t.zone_climate, start, end)
 
 
 def latest_common_date(spark: SparkSession, data_dir: str) -> DataFrame:
