@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwatch.operators import metrics
@@ -80,14 +80,17 @@ def fire_model(spark: SparkSession, data_dir: str, version: str = MODEL_VERSION)
     return served(spark, data_dir, "fire", lambda: fit_fire(cell_training_rows(spark, data_dir)), version)
 
 
+def actual_rate(probability: str, weight: float) -> Column:
+    """The rate of positive rows that a probability stands for, if ``weight`` multiplied their odds in training."""
+    return F.try_divide(probability, F.col(probability) + F.lit(weight) * (F.lit(1.0) - F.col(probability)))
+
+
 def train_fire_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted boosted-tree fire model (D+2) trained on the first 80 percent, scores on the rest."""
     rows = cell_training_rows(spark, data_dir)
     scored = ml.with_probability(rows.where(~F.col("is_train")), trained(spark, data_dir, "fire", lambda: fit_fire(rows)), "fire_prob")
     counts = rows.where("is_train").agg(F.count_if(F.col("fire_Dplus2") == 0).alias("neg"), F.count_if(F.col("fire_Dplus2") == 1).alias("pos")).first()
-    weight = counts.neg / max(1, counts.pos)
-    # The weight of positive rows multiplies their odds; dividing by it gives their actual rate.
-    calibrated = F.try_divide("fire_prob", F.col("fire_prob") + F.lit(weight) * (F.lit(1.0) - F.col("fire_prob")))
+    calibrated = actual_rate("fire_prob", counts.neg / max(1, counts.pos))
     return scored.select(
         "grid_id",
         "date",
