@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from emberwatch.operators import ml
+from emberwatch.plans import models
 from emberwatch.plans.cells import class_weight_table, stratified_split
 
 
@@ -64,3 +65,13 @@ def test_class_weights_and_stratified_split(spark):
     assert sorted(r["grid_id"] for r in split.where("is_test").collect()) == sorted(
         r["grid_id"] for r in again.where("is_test").collect()
     )
+
+
+def test_models_of_a_forecast_share_their_training_rows(spark, sf_tiny, monkeypatch):
+    built = []
+    monkeypatch.setattr(models, "cell_training_rows", lambda *args: built.append(args))
+    monkeypatch.setattr(models, "fit_fire", lambda rows: 0.4)
+    monkeypatch.setattr(models, "fit_severity", lambda rows: 1.0)
+    # The same tables under another name, so that the made-up models are kept apart.
+    assert {r.fire_prob for r in models.forecast_cells(spark, f"{sf_tiny}/.").collect()} <= {0.4}
+    assert len(built) == 1
