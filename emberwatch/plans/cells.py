@@ -106,6 +106,15 @@ def zone_label_rows(spark: SparkSession, data_dir: str, horizon: int = 2) -> Dat
     )
 
 
+CELLS_PER_TASK = 200
+
+
+def deal_cells(cells: DataFrame, number: int) -> DataFrame:
+    """Deal ``number`` cells to tasks, neighbours together and few to a task, as each will carry a row for every day."""
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(number / CELLS_PER_TASK))
+    return cells.repartitionByRange(tasks, "district", "grid_id")
+
+
 def fan_out(zone_rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Copy each district-day to every cell of the district; districts without cells vanish."""
     zone_side = (
@@ -116,14 +125,15 @@ def fan_out(zone_rows: DataFrame, cells: DataFrame) -> DataFrame:
             F.col("fire_Dplus2").cast("int"), F.col("severity_Dplus2").cast("int"),
         )
     )
-    return cells.where(F.col("district").isNotNull()).select("grid_id", "district").join(zone_side, "district").select(
+    return cells.where(F.col("district").isNotNull()).select("grid_id", "district").join(F.broadcast(zone_side), "district").select(
         *PANEL_COLUMNS
     )
 
 
 def cell_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell training panel: each district-day with its D+2 labels copied to the district's cells."""
-    return fan_out(zone_label_rows(spark, data_dir), assign_cells_to_zones(spark, data_dir))
+    cells = deal_cells(assign_cells_to_zones(spark, data_dir), Tables(spark, data_dir).grid_cells.count())
+    return fan_out(zone_label_rows(spark, data_dir), cells)
 
 
 def cell_panel_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

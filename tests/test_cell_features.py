@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberwatch.plans import cells, raster
 
@@ -71,3 +72,11 @@ def test_cell_tables_replace_rows_by_key(spark, scratch_dir):
     assert f[("GRID_0000001", d1)].ndvi is None and f[("GRID_0000001", d1)].firs_hotspots == 5
     assert lab[("GRID_0000001", d1)] == (0, 1)
     assert f[("GRID_0000001", d3)].temperature == 29.0
+
+
+def tasks_with_rows(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_the_panel_is_made_by_many_tasks(spark, sf_small):
+    assert tasks_with_rows(cells.cell_panel(spark, sf_small)) > 1
