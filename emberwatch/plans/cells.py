@@ -349,4 +349,5 @@ def cell_temporal_features(spark: SparkSession, data_dir: str, preset: str = "v3
         from emberwatch.plans.raster import sample_buffers  # that module builds on this one
 
         cells = cells.join(sample_buffers(spark, data_dir), "grid_id", "left").fillna(0.0, list(TERRAIN))
-    return cells.join(feats, "district").select("grid_id", "date", *cols)
+    cells = deal_cells(cells, Tables(spark, data_dir).grid_cells.count())
+    return cells.join(F.broadcast(feats), "district").select("grid_id", "date", *cols)

@@ -80,3 +80,7 @@ def tasks_with_rows(df):
 
 def test_the_panel_is_made_by_many_tasks(spark, sf_small):
     assert tasks_with_rows(cells.cell_panel(spark, sf_small)) > 1
+
+
+def test_temporal_features_are_made_by_many_tasks(spark, sf_small):
+    assert tasks_with_rows(cells.cell_temporal_features(spark, sf_small)) > 1
