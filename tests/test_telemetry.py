@@ -14,6 +14,7 @@ import os
 import pytest
 
 from emberwatch.plans import readings, readings_sql, telemetry, telemetry_sql
+from emberwatch.sources.sinks import merge_keyed
 from emberwatch.streaming import telemetry as streams
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -204,3 +205,11 @@ def test_live_overview_ends_at_the_batch_overview(spark):
     want = forecasts.forecast_overview(spark, folder, forecast_as_of=last)
     assert got.count() == 1
     assert_same(got, want.toPandas())
+
+
+def test_first_batch_is_written_straight_to_the_table(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, 1, "a", 5), (1, 2, "a", 6), (2, 1, "b", 7)], "k int, seq int, month string, v int")
+    table, stage = (os.path.join(scratch_dir, name) for name in ("table", "stage"))
+    merge_keyed(rows, table, ["k"], ["seq"], ["month"], stage)
+    assert {(r.k, r.v) for r in spark.read.parquet(table).collect()} == {(1, 6), (2, 7)}
+    assert not os.path.exists(stage)
