@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,8 @@ MAX_RUNS = 1 << 23  # runs whose probabilities all tasks hold: a run needs this
 RUNS_AT_ONCE = 1 << 16  # training runs in each part of the trie, about
 MAX_WORDS = 1 << 18  # words whose counts all tasks hold: a word needs this share of the tokens
 COUNTED_AT_ONCE = 1 << 22  # bytes
+MERGED_AT_ONCE = 1 << 22  # runs of a task that are counted together before they are shuffled, about
+SHARE_BITS = 11  # runs are counted in 2^SHARE_BITS shares, all runs of a context in one
 SCORED_AT_ONCE = 1 << 18
 CACHE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -200,36 +202,89 @@ def _lower_words(texts: pa.Array) -> pa.ListArray:
     return split_words(pc.ascii_lower(texts.cast(pa.string())))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of byte runs in each slice of texts."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words and of text ends in each slice of texts."""
     for batch in batches:
         for texts in slices(batch.column(0)):
-            words = _lower_words(texts)
-            found = words.flatten().value_counts()
-            yield pa.RecordBatch.from_arrays([found.field("values"), pa.nulls(len(found), pa.int64()), found.field("counts")], ["word", "run", "n"])
-            yield pa.RecordBatch.from_pydict({"word": pa.array([END]), "run": pa.nulls(1, pa.int64()), "n": [len(texts)]})
-            data, starts = byte_stream(words)
+            found = _lower_words(texts).flatten().value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+            yield pa.RecordBatch.from_pydict({"word": pa.array([END]), "n": [len(texts)]})
+
+
+def merge(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of several counts, sorted, and how often each occurs in all."""
+    runs, counts = (np.concatenate(column) for column in zip(*counted))
+    by_run = np.argsort(runs, kind="stable")
+    runs = runs[by_run]
+    first = np.flatnonzero(np.diff(runs, prepend=-1))
+    return runs[first], np.add.reduceat(counts[by_run], first)
+
+
+def pack(runs: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted runs and their counts in few bytes: steps between runs are small, so most of their high bytes are zero."""
+    numbers = np.concatenate([np.diff(runs, prepend=0), counts])
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` runs and counts given to ``pack``."""
+    numbers = np.frombuffer(pa.decompress(packed, 16 * size, "zstd"), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    return np.cumsum(numbers[:size]), numbers[size:]
+
+
+def _packed_shares(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    runs, counts = merge(counted)
+    share = ((runs >> 8).view(np.uint64) * _SPREAD >> np.uint64(64 - SHARE_BITS)).astype(np.int32)
+    by_share = np.argsort(share, kind="stable")
+    runs, counts, share = runs[by_share], counts[by_share], share[by_share]
+    edges = np.r_[np.flatnonzero(np.diff(share, prepend=-1)), len(share)]
+    packed = [pack(runs[start:end], counts[start:end]) for start, end in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(share[edges[:-1]]), pa.array(np.diff(edges)), pa.array(packed, pa.binary())], ["share", "size", "packed"])
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of byte runs, packed by share."""
+    counted, size = [], 0
+    for batch in batches:
+        for texts in slices(batch.column(0)):
+            data, starts = byte_stream(_lower_words(texts))
+            own = inside(data, starts)
             for begin in range(CONTEXT, len(data), COUNTED_AT_ONCE):
                 piece = slice(begin - CONTEXT, begin + COUNTED_AT_ONCE)
-                runs, counts = np.unique(sequences(data[piece])[inside(data, starts)[piece][CONTEXT:]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(runs), pa.string()), pa.array(runs), pa.array(counts)], ["word", "run", "n"])
+                counted.append(np.unique(sequences(data[piece])[own[piece][CONTEXT:]], return_counts=True))
+                size += len(counted[-1][0])
+                if size >= MERGED_AT_ONCE:
+                    yield _packed_shares(counted)
+                    counted, size = [], 0
+    if size:
+        yield _packed_shares(counted)
+
+
+def _add_up(share: pa.Table) -> pa.Table:
+    """The count of every run of a share and log10 of its probability.
+
+    A run that was seen needs no shorter context: its count is taken against
+    those of its context's next bytes and one escape for each.
+    """
+    runs, counts = merge([unpack(packed, size) for packed, size in zip(share["packed"].to_pylist(), share["size"].to_pylist())])
+    first = np.flatnonzero(np.diff(runs >> 8, prepend=-1))
+    kinds = np.diff(np.r_[first, len(runs)])
+    everything = np.repeat(np.add.reduceat(counts, first) + kinds, kinds)
+    return pa.table({"run": runs, "n": counts, "log": np.log10(counts) - np.log10(everything)})
 
 
 def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Learn from all texts of ``docs``; a null text is an empty one, an empty table gives the uniform model."""
     spark = docs.sparkSession
-    counted = docs.select(text_col).mapInArrow(_count, "word string, run bigint, n bigint").groupBy("word", "run").agg(F.sum("n").alias("n"))
-    counted = stored(counted, "language-counts")
-    words, runs = counted.where("word is not null").select("word", "n"), counted.where("run is not null").select("run", "n")
+    texts = docs.select(text_col)
+    words = stored(texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "language-words", "zstd")
+    shares = texts.mapInArrow(_count_runs, "share int, size bigint, packed binary").groupBy("share")
+    runs = stored(shares.applyInArrow(_add_up, "run bigint, n bigint, log double"), "language-runs", "zstd")
     n_tokens, n_kinds, n_texts = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))).first()
     n_bytes, n_runs = runs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     is_frequent = F.col("n") * MAX_WORDS >= n_tokens
     frequent = words.where(is_frequent).where(F.col("word") != END).toArrow()
-    # A run that was seen needs no shorter context: its count against those of its context's next bytes and one escape for each.
-    context = Window.partitionBy(F.shiftright("run", 8))
-    log = F.log10("n") - F.log10(F.sum("n").over(context) + F.count("*").over(context))
-    runs = stored(runs.select("run", "n", log.alias("log")), "language-runs")
     held_runs = runs.where(F.col("n") * MAX_RUNS >= n_bytes).select("run", "log").toArrow()
     ends = runs.groupBy(F.col("run").bitwiseAND((1 << 8 * SHORT) - 1).alias("end")).agg(F.sum("n").alias("n")).toArrow()
     share = spark.sparkContext.broadcast
@@ -309,7 +364,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text", k
     schema = StructType([*docs.select(*keep).schema, *found])
     scored = docs.select(*keep, F.col(text_col).cast("string").alias("_text")).mapInArrow(_scorer(model.frequent, model.frequent_runs, schema.names), schema)
     hashed = F.transform("rare", lambda word: F.xxhash64(word))
-    scored = stored(scored.withColumn("rare", hashed).withColumn("_row", F.monotonically_increasing_id()), "language-scores")
+    scored = stored(scored.withColumn("rare", hashed).withColumn("_row", F.monotonically_increasing_id()), "language-scores", "zstd")
     counts = model.words.select(F.xxhash64("word").alias("word"), F.col("n").alias("count"))
     rare = (
         scored.select("_row", F.explode("rare").alias("word"))
@@ -318,9 +373,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text", k
         .agg(F.count("count").alias("n_rare"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rare_log"))
     )
     other_runs = scored.select("_row", F.explode("runs").alias("run"))
-    new_runs = other_runs.select("run").distinct().join(model.runs, "run", "left_anti")
-    run_logs = model.runs.select("run", "log").unionByName(stored(_score_new_runs(new_runs, model), "language-new-runs"))
-    others = other_runs.join(run_logs, "run").groupBy("_row").agg(F.sum("log").alias("other_log"))
+    # One row for all seen runs of a text, and one for each run that no training text has.
+    new_run = F.when(F.col("log").isNull(), F.col("run")).alias("run")
+    met = other_runs.join(model.runs.select("run", "log"), "run", "left").groupBy("_row", new_run).agg(F.sum("log").alias("log"), F.count("*").alias("n"))
+    met = stored(met, "language-other-runs", "zstd")
+    new_runs = met.where("run is not null").drop("log")
+    new_logs = new_runs.join(_score_new_runs(new_runs.select("run").distinct(), model), "run").select("_row", (F.col("n") * F.col("log")).alias("log"))
+    others = met.where("run is null").select("_row", "log").unionByName(new_logs).groupBy("_row").agg(F.sum("log").alias("other_log"))
     end_log, all_log = float(np.log10(model.n_texts + 0.5)), float(np.log10(model.n_tokens + 0.5 * (model.n_kinds + 1)))
     zero = lambda name: F.coalesce(F.col(name), F.lit(0))
     return scored.join(rare, "_row", "left").join(others, "_row", "left").select(

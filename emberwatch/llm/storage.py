@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from emberwatch.session import state_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to a new folder on shared storage and read it back.
 
     Use it where several actions or joins read the same costly rows. Unlike
-    cached blocks, the files survive a lost executor.
+    cached blocks, the files survive a lost executor. ``compression`` is a
+    codec of Parquet files, by default that of the session.
     """
     folder = state_root(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

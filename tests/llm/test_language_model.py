@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from emberwatch.llm import language_model
@@ -87,3 +88,22 @@ def test_the_sixth_byte_back_counts(spark):
     docs = spark.createDataFrame([("a12345x",), ("a12345y",)], "text string")
     scores = {row.text: row.score for row in score_texts(docs, trained, keep=("text",)).collect()}
     assert scores["a12345x"] > scores["a12345y"] + 0.1
+
+
+@pytest.mark.parametrize("merged_at_once", [1, 1 << 22])
+def test_runs_are_counted_exactly_and_shuffled_in_few_bytes(monkeypatch, merged_at_once):
+    monkeypatch.setattr(language_model, "COUNTED_AT_ONCE", 5_000)
+    monkeypatch.setattr(language_model, "MERGED_AT_ONCE", merged_at_once)
+    monkeypatch.setattr(language_model, "SHARE_BITS", 2)
+    dice = random.Random(3)
+    texts = [*sentences(300, 1), None, "", *("".join(dice.choices("abcdefgh ", k=400)) for _ in range(100))]
+    wanted = Counter()
+    for text in texts:
+        data = b"\n" * CONTEXT + " ".join((text or "").lower().split()).encode() + b"\n"
+        wanted.update(int.from_bytes(data[i : i + CONTEXT + 1]) for i in range(len(data) - CONTEXT))
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(part, pa.string())}) for part in (texts[:150], texts[150:])]
+    shuffled = pa.Table.from_batches(language_model._count_runs(iter(batches)))
+    found = [language_model._add_up(shuffled.filter(pa.compute.equal(shuffled["share"], share))) for share in set(shuffled["share"].to_pylist())]
+    runs = pa.concat_tables(found)
+    assert dict(zip(runs["run"].to_pylist(), runs["n"].to_pylist())) == wanted and len(runs) == len(wanted)
+    assert sum(map(len, shuffled["packed"].to_pylist())) < 8 * sum(shuffled["size"].to_pylist())
